@@ -276,8 +276,8 @@ def _prior_zscore(x: Column, n: Column, s: Column, q: Column, shift: Column | No
 
     NULL with fewer than two prior values or a deviation of 0.
     """
-    mean = F.try_divide(s, n).cast("double")
-    var = F.try_divide(n * q - s * s, n * (n - 1)).cast("double")
+    mean = F.try_divide(s.cast("double"), n.cast("double"))
+    var = F.try_divide((n * q - s * s).cast("double"), (n * (n - 1)).cast("double"))
     if shift is not None:
         x = x - shift
     tiny = F.abs(F.try_divide(q.cast("double"), n)) * F.lit(1e-12)

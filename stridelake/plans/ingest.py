@@ -152,3 +152,29 @@ def late_rows_missed_by_watermark(spark: SparkSession, data_dir: str) -> DataFra
     rows, _ = flatten_pages(read_pages(spark, data_dir))
     return _late_rows(rows, read_log(spark, data_dir), read_activities(spark, data_dir))
 
+
+
+# -- reference SQL (DuckDB dialect) over tables registered under their own names ------
+
+READ_WATERMARK_SQL = """
+SELECT coalesce(max(last_updated), TIMESTAMP '1900-01-01 00:00:00') AS watermark
+FROM last_extracted
+"""
+
+WATERMARK_RUN_AUDIT_SQL = """
+WITH d AS (
+  SELECT last_updated AS run_at, count(*) AS times_logged
+  FROM last_extracted WHERE last_updated IS NOT NULL GROUP BY 1),
+p AS (SELECT run_at, lag(run_at) OVER (ORDER BY run_at) AS previous_run_at, times_logged FROM d)
+SELECT run_at, previous_run_at,
+       (epoch_us(run_at) - epoch_us(previous_run_at)) / 3600000000.0 AS gap_hours, times_logged
+FROM p ORDER BY run_at
+"""
+
+CREATE_ACTIVITY_TABLES_SQL = "SELECT * FROM activities"
+
+REFERENCE_SQL = {
+    "read_watermark": READ_WATERMARK_SQL,
+    "watermark_run_audit": WATERMARK_RUN_AUDIT_SQL,
+    "create_activity_tables": CREATE_ACTIVITY_TABLES_SQL,
+}

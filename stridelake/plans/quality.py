@@ -86,3 +86,54 @@ def validation_checks_by_athlete(spark: SparkSession, data_dir: str) -> DataFram
 def weekly_anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week scored against all weeks before it."""
     return checks.weekly_anomaly_backtest(read_activities(spark, data_dir))
+
+
+# -- reference SQL (DuckDB dialect) over tables registered under their own names ------
+
+DUPLICATE_KEYS_SQL = """
+SELECT id, count(*) AS count FROM activities GROUP BY id HAVING count(*) > 1
+"""
+
+DUPLICATE_CHECK_SQL = f"""
+SELECT count(*) AS duplicate_key_count, count(*) = 0 AS passed, 'warn' AS severity
+FROM ({DUPLICATE_KEYS_SQL}) d
+"""
+
+WEEKLY_METRICS_SQL = """
+SELECT CAST(date_trunc('week', start_date) AS DATE) AS activity_week,
+       count(*) AS activity_count, avg(kudos_count) AS avg_weekly_kudos
+FROM activities GROUP BY 1 ORDER BY 1
+"""
+
+WEEKLY_BASELINE_SQL = f"""
+SELECT avg(activity_count) AS avg_activities_per_week,
+       stddev_samp(activity_count) AS std_activities_per_week,
+       avg(avg_weekly_kudos) AS avg_weekly_kudos,
+       stddev_samp(avg_weekly_kudos) AS std_weekly_kudos
+FROM ({WEEKLY_METRICS_SQL}) w
+"""
+
+WEEKLY_ANOMALY_BACKTEST_SQL = f"""
+WITH w AS ({WEEKLY_METRICS_SQL}),
+s AS (
+  SELECT *, avg(activity_count) OVER p AS cm, stddev_samp(activity_count) OVER p AS cs,
+         avg(avg_weekly_kudos) OVER p AS km, stddev_samp(avg_weekly_kudos) OVER p AS ks
+  FROM w WINDOW p AS (ORDER BY activity_week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+z AS (
+  SELECT activity_week, activity_count,
+         abs((activity_count - cm) / NULLIF(cs, 0)) AS count_zscore, avg_weekly_kudos,
+         CASE WHEN avg_weekly_kudos IS NOT NULL
+              THEN abs((avg_weekly_kudos - km) / NULLIF(ks, 0)) END AS kudos_zscore
+  FROM s)
+SELECT *, coalesce(count_zscore <= 1.645, false) AS count_passed,
+       coalesce(kudos_zscore <= 1.645, false) AS kudos_passed
+FROM z ORDER BY activity_week
+"""
+
+REFERENCE_SQL = {
+    "duplicate_keys": DUPLICATE_KEYS_SQL,
+    "duplicate_check": DUPLICATE_CHECK_SQL,
+    "weekly_metrics": WEEKLY_METRICS_SQL,
+    "weekly_baseline": WEEKLY_BASELINE_SQL,
+    "weekly_anomaly_backtest": WEEKLY_ANOMALY_BACKTEST_SQL,
+}

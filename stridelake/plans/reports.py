@@ -129,3 +129,119 @@ def rebuild_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
                .select(F.lit(name).alias("model"), F.lit(path).alias("path"), "rows"))
         counts = row if counts is None else counts.unionByName(row)
     return counts.withColumn("snapshot", F.lit(table_path(data_dir, "activities")))
+
+
+# -- reference SQL (DuckDB dialect) over tables registered under their own names ------
+
+_RUNNING_MEASURES_SQL = """
+  CAST(round(sum(distance) / 1609) AS BIGINT) AS total_miles_ran,
+  CAST(round(sum(moving_time) / 3600) AS BIGINT) AS total_running_time_hours,
+  CAST(round(sum(total_elevation_gain)) AS BIGINT) AS total_elevation_gain_meters,
+  CAST(sum(athlete_count) AS BIGINT) AS total_people_ran_with,
+  CAST(round(avg(athlete_count)) AS BIGINT) AS {avg_name}"""
+
+MONTHLY_STATISTICS_SQL = f"""
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS activity_month,
+{_RUNNING_MEASURES_SQL.format(avg_name="average_people_ran_with")}
+FROM activities WHERE type = 'Run' GROUP BY 1 ORDER BY 1
+"""
+
+YEARLY_STATISTICS_SQL = f"""
+SELECT CAST(year(start_date) AS INTEGER) AS activity_year,
+{_RUNNING_MEASURES_SQL.format(avg_name="average_people_ran_with")}
+FROM activities WHERE type = 'Run' GROUP BY 1 ORDER BY 1
+"""
+
+YEARLY_STATISTICS_BY_ATHLETE_SQL = f"""
+SELECT athlete_id, CAST(year(start_date) AS INTEGER) AS activity_year,
+{_RUNNING_MEASURES_SQL.format(avg_name="average_people_ran_with")}
+FROM activities WHERE type = 'Run' GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS activity_month,
+{_RUNNING_MEASURES_SQL.format(avg_name="avg_people_ran_with")},
+  round(avg(kudos_count), 1) AS avg_kudos,
+  round(stddev_samp(kudos_count), 1) AS std_kudos
+FROM activities WHERE type = 'Run' GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_SUMMARY_BY_ATHLETE_SQL = f"""
+SELECT athlete_id, CAST(date_trunc('month', start_date) AS DATE) AS activity_month,
+{_RUNNING_MEASURES_SQL.format(avg_name="avg_people_ran_with")},
+  round(avg(kudos_count), 1) AS avg_kudos,
+  round(stddev_samp(kudos_count), 1) AS std_kudos
+FROM activities WHERE type = 'Run' GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+AVERAGE_KUDOS_BY_WORKOUT_SQL = """
+SELECT workout_type, avg(kudos_count) AS average_kudos, avg(average_speed) AS average_speed
+FROM activities WHERE type = 'Run' GROUP BY 1
+ORDER BY average_kudos DESC NULLS LAST, workout_type NULLS FIRST
+"""
+
+AVERAGE_KUDOS_BY_WORKOUT_BY_ATHLETE_SQL = """
+SELECT athlete_id, workout_type, avg(kudos_count) AS average_kudos,
+       avg(average_speed) AS average_speed
+FROM activities WHERE type = 'Run' GROUP BY 1, 2
+ORDER BY athlete_id, average_kudos DESC NULLS LAST, workout_type NULLS FIRST
+"""
+
+_RUNS_2022 = ("type = 'Run' AND start_date >= TIMESTAMP '2022-01-01 00:00:00' "
+              "AND start_date < TIMESTAMP '2023-01-01 00:00:00'")
+
+WEEKLY_KUDOS_TOTALS_SQL = f"""
+SELECT CAST(weekofyear(start_date) AS INTEGER) AS week_of_year, workout_type,
+       CAST(sum(kudos_count) AS BIGINT) AS total_kudos
+FROM activities WHERE {_RUNS_2022} GROUP BY 1, 2
+"""
+
+_CHANGE_SQL = """
+SELECT {keys}, total_kudos,
+       lag(total_kudos) OVER (PARTITION BY {part} ORDER BY week_of_year) AS previous_week_total_kudos,
+       coalesce(CAST(round((total_kudos - lag(total_kudos) OVER (PARTITION BY {part} ORDER BY week_of_year))
+                           * 100.0 / NULLIF(lag(total_kudos) OVER (PARTITION BY {part} ORDER BY week_of_year), 0))
+                     AS BIGINT), 0) AS percent_kudos_change
+FROM ({inner}) t
+"""
+
+WEEKLY_KUDOS_CHANGE_SQL = _CHANGE_SQL.format(
+    keys="week_of_year, workout_type", part="workout_type", inner=WEEKLY_KUDOS_TOTALS_SQL)
+
+WEEKLY_KUDOS_CHANGE_BY_DATE_SQL = _CHANGE_SQL.format(
+    keys="week_of_year, workout_type", part="workout_type", inner=f"""
+SELECT CAST(date_trunc('week', start_date) AS DATE) AS week_of_year, workout_type,
+       CAST(sum(kudos_count) AS BIGINT) AS total_kudos
+FROM activities WHERE {_RUNS_2022} GROUP BY 1, 2""")
+
+WEEKLY_KUDOS_CHANGE_BY_ATHLETE_SQL = _CHANGE_SQL.format(
+    keys="athlete_id, week_of_year, workout_type", part="athlete_id, workout_type", inner=f"""
+SELECT athlete_id, CAST(date_trunc('week', start_date) AS DATE) AS week_of_year, workout_type,
+       CAST(sum(kudos_count) AS BIGINT) AS total_kudos
+FROM activities WHERE {_RUNS_2022} GROUP BY 1, 2, 3""")
+
+_DASHBOARD_SQL = """
+SELECT {by}CAST(date_trunc('month', start_date) AS DATE) AS activity_month, location_country,
+       CAST(floor(lat) AS BIGINT) AS lat_cell, CAST(floor(lng) AS BIGINT) AS lng_cell,
+       count(*) AS activity_count, CAST(sum(kudos_count) AS BIGINT) AS total_kudos,
+       avg(kudos_count) AS avg_kudos
+FROM activities GROUP BY ALL
+"""
+KUDOS_BY_TIME_AND_PLACE_SQL = _DASHBOARD_SQL.format(by="")
+KUDOS_BY_TIME_AND_PLACE_BY_ATHLETE_SQL = _DASHBOARD_SQL.format(by="athlete_id, ")
+
+REFERENCE_SQL = {
+    "monthly_statistics": MONTHLY_STATISTICS_SQL,
+    "yearly_statistics": YEARLY_STATISTICS_SQL,
+    "yearly_statistics_by_athlete": YEARLY_STATISTICS_BY_ATHLETE_SQL,
+    "build_monthly_summary": MONTHLY_SUMMARY_SQL,
+    "monthly_summary_by_athlete": MONTHLY_SUMMARY_BY_ATHLETE_SQL,
+    "average_kudos_by_workout": AVERAGE_KUDOS_BY_WORKOUT_SQL,
+    "average_kudos_by_workout_by_athlete": AVERAGE_KUDOS_BY_WORKOUT_BY_ATHLETE_SQL,
+    "weekly_kudos_totals": WEEKLY_KUDOS_TOTALS_SQL,
+    "weekly_kudos_change": WEEKLY_KUDOS_CHANGE_SQL,
+    "weekly_kudos_change_by_date": WEEKLY_KUDOS_CHANGE_BY_DATE_SQL,
+    "weekly_kudos_change_by_athlete": WEEKLY_KUDOS_CHANGE_BY_ATHLETE_SQL,
+    "kudos_by_time_and_place": KUDOS_BY_TIME_AND_PLACE_SQL,
+    "kudos_by_time_and_place_by_athlete": KUDOS_BY_TIME_AND_PLACE_BY_ATHLETE_SQL,
+}

@@ -62,33 +62,54 @@ def field_count(record: Column) -> Column:
     return F.size(F.split(unquoted, r"\|", -1))
 
 
-def coerce_text_fields(texts: dict[str, Column]) -> tuple[dict[str, Column], Column]:
-    """Typed warehouse values and a rejection reason ('' when fine) from field texts.
+def coerce_texts(df: DataFrame, texts: dict[str, Column], keep: list) -> DataFrame:
+    """Typed warehouse columns and ``_problems`` ('' when fine) from field texts.
 
     Empty text is NULL. Numbers must be decimal text; INT and DECIMAL(18,0) fields
-    round half away from zero. ``start_date`` must read ``yyyy-MM-dd HH:mm:ss``.
-    A non-empty field that does not convert is a problem.
+    round half away from zero. ``start_date`` must read ``yyyy-MM-dd HH:mm:ss``. A
+    non-empty field that does not convert is a problem. Fields of one type are
+    converted together by a higher-order function over an array, which keeps the
+    generated code small; the result keeps ``keep`` columns in front.
     """
-    values: dict[str, Column] = {}
+    names = {kind: [n for n, t in WAREHOUSE_FIELDS if isinstance(t, kind)]
+             for kind in (T.DoubleType, T.IntegerType, T.DecimalType)}
+    stage = df.select(*keep, *[F.nullif(texts[c], F.lit("")).alias(f"_s_{c}")
+                               for c in WAREHOUSE_COLUMNS])
+
+    def arr(kind) -> Column:
+        return F.array(*[F.col(f"_s_{c}") for c in names[kind]])
+
+    converters = {
+        T.DoubleType: lambda x: text_to_double(x),
+        T.IntegerType: lambda x: text_to_int(x),
+        T.DecimalType: lambda x: text_to_decimal(x, 18),
+    }
+    converted = stage.select(
+        *keep, *[F.col(f"_s_{c}") for c in WAREHOUSE_COLUMNS],
+        *[F.transform(arr(kind), fn).alias(f"_a_{kind.__name__}") for kind, fn in converters.items()],
+        parse_plain_timestamp(F.col("_s_start_date")).alias("_ts"))
+
     problems: list[Column] = []
+    for kind in converters:
+        pairs = F.arrays_zip(arr(kind).alias("t"), F.col(f"_a_{kind.__name__}").alias("v"))
+        labels = F.array(*[F.lit(f"{c}: cannot read value") for c in names[kind]])
+        bad = F.transform(pairs, lambda p, i: F.when(p["t"].isNotNull() & p["v"].isNull(), labels[i]))
+        problems.append(F.array_join(bad, "; "))
+    problems.append(F.when(F.col("_s_start_date").isNotNull() & F.col("_ts").isNull(),
+                           F.lit("start_date: cannot read value")))
+
+    values: dict[str, Column] = {}
     for name, dtype in WAREHOUSE_FIELDS:
-        text = F.nullif(texts[name], F.lit(""))
         if isinstance(dtype, T.StringType):
-            value = text
-        elif isinstance(dtype, T.DoubleType):
-            value = text_to_double(text)
-        elif isinstance(dtype, T.IntegerType):
-            value = text_to_int(text)
-        elif isinstance(dtype, T.DecimalType):
-            value = text_to_decimal(text, dtype.precision)
+            values[name] = F.col(f"_s_{name}")
         elif isinstance(dtype, T.TimestampNTZType):
-            value = parse_plain_timestamp(text)
+            values[name] = F.col("_ts")
         else:
-            raise TypeError(dtype)
-        values[name] = value.cast(dtype)
-        problems.append(F.when(text.isNotNull() & value.isNull(),
-                               F.lit(f"{name}: cannot read value")))
-    return values, F.concat_ws("; ", *problems)
+            kind = next(k for k in converters if isinstance(dtype, k))
+            values[name] = F.col(f"_a_{kind.__name__}")[names[kind].index(name)]
+    return converted.select(
+        *keep, *[values[n].cast(t).alias(n) for n, t in WAREHOUSE_FIELDS],
+        F.concat_ws("; ", *[F.nullif(p, F.lit("")) for p in problems]).alias("_problems"))
 
 
 def parse_export_records(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,13 +127,12 @@ def parse_export_records(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.from_csv(record, _TEXT_DDL, {"sep": "|", "quote": '"', "escape": '"',
                                       "mode": "PERMISSIVE"}).alias("_t"),
     )
-    values, problems = coerce_text_fields({c: F.col(f"_t.`{c}`") for c in WAREHOUSE_COLUMNS})
+    keep = ["export_date", "athlete_id", "line_no", "record", "_fields"]
+    typed = coerce_texts(parsed, {c: F.col(f"_t.`{c}`") for c in WAREHOUSE_COLUMNS}, keep)
     reason = (F.when(F.col("_fields") != 24,
                      F.format_string("expected 24 fields, found %d", F.col("_fields")))
-              .otherwise(problems))
-    typed = parsed.select(
-        "export_date", "athlete_id", "line_no", "record", reason.alias("_reason"),
-        *[values[c].alias(c) for c in WAREHOUSE_COLUMNS])
+              .otherwise(F.col("_problems")))
+    typed = typed.withColumn("_reason", reason)
     staged = typed.where(F.col("_reason") == "").select(*FACT_COLUMNS, "export_date", "line_no")
     rejects = (typed.where(F.col("_reason") != "")
                .select(F.lit("export").alias("source"),
@@ -172,11 +192,10 @@ def read_pipe_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
                                + [T.StructField("athlete_id", T.LongType(), True)])
     raw = (spark.read.options(**CSV_OPTIONS).options(**CSV_READ_OPTIONS)
            .schema(text_schema).csv(path))
-    values, problems = coerce_text_fields({c: F.col(c) for c in WAREHOUSE_COLUMNS})
-    typed = raw.select(*[values[c].alias(c) for c in WAREHOUSE_COLUMNS], "athlete_id",
-                       problems.alias("_reason"),
-                       F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in WAREHOUSE_COLUMNS])
-                       .alias("_raw"))
+    raw = raw.withColumn("_raw", F.concat_ws("|", *[F.coalesce(F.col(c), F.lit(""))
+                                                     for c in WAREHOUSE_COLUMNS]))
+    typed = coerce_texts(raw, {c: F.col(c) for c in WAREHOUSE_COLUMNS}, ["athlete_id", "_raw"])
+    typed = typed.withColumn("_reason", F.col("_problems"))
     rows = typed.where(F.col("_reason") == "").select(*FACT_COLUMNS)
     rejects = (typed.where(F.col("_reason") != "")
                .select(F.lit("export").alias("source"),
