@@ -173,12 +173,17 @@ def _export_frame(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c) for c in WAREHOUSE_COLUMNS], "athlete_id")
 
 
-def write_pipe_files(df: DataFrame, path: str) -> None:
+def write_pipe_files(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write fact rows as headerless pipe-delimited files, one folder per athlete.
 
+    Rows are range-partitioned by ``(athlete_id, id)`` first: tasks get equal shares
+    of rows, an athlete with many activities is split over several tasks, and small
+    athletes share a task, so every folder holds few files and no task is skewed.
     ``path`` must not exist yet; the write commits with a ``_SUCCESS`` marker.
     """
-    (_export_frame(df).write.options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (_export_frame(df).repartitionByRange(n, "athlete_id", "id")
+     .write.options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS)
      .partitionBy("athlete_id").mode("errorifexists").csv(path))
 
 

@@ -183,6 +183,11 @@ def flatten_pages(pages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
     ``landed_at`` and ``element_index``; ``rejects`` has the quarantine columns
     (source ``page``). With ``dedupe``, copies of a page count once.
     """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if not pages.isStreaming and pages.rdd.getNumPartitions() < parallelism:
+        # Few large input splits (one row group can hold thousands of pages): spread
+        # the pages over the cluster by id before the per-element work.
+        pages = pages.repartition(parallelism, "page_id")
     elements, page_rejects = explode_pages(pages)
     rows, element_rejects = flatten_elements(elements)
     rejects = page_rejects.unionByName(element_rejects)
