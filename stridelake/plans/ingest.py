@@ -55,14 +55,14 @@ def extract_new_activities(spark: SparkSession, data_dir: str, run_ts: str = DEF
     root = new_work_dir(spark, "extract")
     tag = safe_tag(run_ts)
     batch, rejects = extract_batch(spark, data_dir, run_ts)
-    store = DatedExportStore(spark, f"{root}/exports")
     rejects.write.mode("errorifexists").parquet(f"{root}/rejects")
-    path = store.write(batch.select(*FACT_COLUMNS), run_ts[:10], tag=tag)
+    batch.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{root}/batch")
+    batch = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/batch")
+    DatedExportStore(spark, f"{root}/exports").write(batch, run_ts[:10], tag=tag)
     log = ExtractionLog(spark, f"{root}/last_extracted", base=table_path(data_dir, "last_extracted"))
-    exported, _ = read_pipe_files(spark, path)
-    if not exported.isEmpty():
+    if not batch.isEmpty():
         log.append_run(run_ts, tag)
-    return batch.select(*FACT_COLUMNS)
+    return batch
 
 
 def load_staging_batch(spark: SparkSession, data_dir: str, export_date=None) -> DataFrame:
@@ -94,7 +94,9 @@ def land_dated_batch(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_R
     """
     store = DatedExportStore(spark, f"{new_work_dir(spark, 'landing')}/exports")
     batch, _ = extract_batch(spark, data_dir, run_ts)
-    batch = batch.select(*FACT_COLUMNS)
+    path = f"{store.root}/_batch"
+    batch.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(path)
+    batch = spark.read.schema(FACT_SCHEMA).parquet(path)
     store.write(batch, run_ts[:10])
     store.write(batch, run_ts[:10])
     rows, _ = store.read(run_ts[:10])

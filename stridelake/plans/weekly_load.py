@@ -62,6 +62,8 @@ class WeeklyLoad:
         self.rejects = AppendOnlyTable(spark, f"{root}/rejects", REJECTS_SCHEMA)
         self.summary = VersionedTable(spark, f"{root}/activity_summary_monthly")
         self.log = ExtractionLog(spark, f"{root}/last_extracted", base=log_base)
+        self.extracted = VersionedTable(spark, f"{root}/extracted", schema=FACT_SCHEMA)
+        self.staging = VersionedTable(spark, f"{root}/staging", schema=FACT_SCHEMA)
 
     # -- steps --------------------------------------------------------------------
     def extract_and_export(self, run_ts: str) -> str:
@@ -70,13 +72,20 @@ class WeeklyLoad:
         watermark = watermark_text(self.log.read())
         batch, rejects = extract_new_activities(self.pages, watermark, run_ts)
         self.rejects.append(rejects, f"{tag}-pages")
-        return self.exports.write(batch.select(*FACT_COLUMNS), run_ts[:10], tag=tag)
+        # The batch is written once; the export and every later step read that copy.
+        batch = self.extracted.read_path(self.extracted.write(batch.select(*FACT_COLUMNS), tag=tag))
+        return self.exports.write(batch, run_ts[:10], tag=tag)
 
     def stage(self, run_ts: str) -> DataFrame:
-        """The staged batch: the run date's export read back by the staging rules."""
-        staged, rejects = self.exports.read(run_ts[:10])
-        self.rejects.append(rejects, f"{safe_tag(run_ts)}-export")
-        return staged
+        """The staged batch: the run date's export read back by the staging rules,
+        kept as a staging table for the checks and the merge."""
+        tag = safe_tag(run_ts)
+        done = self.staging.tagged_path(tag)
+        if done is None:
+            staged, rejects = self.exports.read(run_ts[:10])
+            self.rejects.append(rejects, f"{tag}-export")
+            done = self.staging.write(staged, tag=tag)
+        return self.staging.read_path(done)
 
     def validate(self, run_ts: str, staged: DataFrame) -> DataFrame:
         """Write the run's validation report (once) before any merge; return it."""
@@ -105,7 +114,6 @@ class WeeklyLoad:
             if not staged.isEmpty():
                 self.fact.write(upsert(self.fact.read(), staged), tag=tag)
         self.summary.write(monthly_summary(self.fact.read()), tag=tag)
-        staged, _ = self.exports.read(run_ts[:10])
-        if not staged.isEmpty():
+        if not self.stage(run_ts).isEmpty():
             self.log.append_run(run_ts, tag)
         return self.fact.read()
