@@ -195,3 +195,20 @@ def flatten_pages(pages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
         rows = rows.dropDuplicates(["page_id", "element_index"])
         rejects = rejects.dropDuplicates(["page_id", "element_index"])
     return rows, rejects
+
+
+def read_page_files(spark, landing_dir: str) -> DataFrame:
+    """Landed page files as page rows ``(page_id, athlete_id, landed_at, body)``.
+
+    Each file holds one page body exactly as the API returned it, under
+    ``<landing_dir>/athlete_id=<id>/``. The whole file is the body (no line
+    splitting); ``page_id`` is a 64-bit hash of the file path and ``landed_at`` the
+    file's modification time as UTC wall time.
+    """
+    raw = spark.read.option("wholetext", "true").text(landing_dir)
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("page_id"),
+        F.col("athlete_id").cast("bigint").alias("athlete_id"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified).alias("landed_at"),
+        F.col("value").alias("body"))

@@ -93,3 +93,17 @@ def test_page_copies_count_once(spark):
     flat, rejects = flatten_pages(pages(spark, rows + [(2, 7, LANDED, "oops")]))
     assert flat.count() == 2
     assert rejects.count() == 1
+
+
+def test_landed_json_files(spark, tmp_path):
+    from stridelake.sources.pages import read_page_files
+    folder = tmp_path / "landing" / "athlete_id=7"
+    folder.mkdir(parents=True)
+    (folder / "page-1.json").write_text(json.dumps([_activity(), _activity(id=9000000002)]))
+    (folder / "page-2.json").write_text('{"message": "limit"}')
+    landed = read_page_files(spark, str(tmp_path / "landing"))
+    rows, rejects = flatten_pages(landed)
+    assert sorted(r.id for r in rows.collect()) == ["9000000001", "9000000002"]
+    assert {r.athlete_id for r in rows.collect()} == {7}
+    assert rejects.count() == 1
+    assert rows.first().landed_at is not None
