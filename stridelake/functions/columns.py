@@ -13,9 +13,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bracketed spans removed from a raw zone label: an opening "(" or "[" up to the
-# nearest closing ")" or "]", so "(GMT+01:00) Europe/Paris" becomes " Europe/Paris".
-ZONE_BRACKETS = r"[(\[].*?[)\]]"
+# Bracketed spans removed from a raw zone label, each bracket up to the nearest closing
+# one of its own kind: "(GMT+01:00) Europe/Paris" becomes " Europe/Paris".
+ZONE_BRACKETS = r"\([^)]*\)|\[[^\]]*\]"
 
 # Plain decimal text as written by exporters: optional sign, digits with an optional
 # fraction, optional exponent ("165", "165.0", "-0.5", "1.0E7").
@@ -26,7 +26,7 @@ ISO_UTC = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
 # Start times as exports write them.
 PLAIN_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
-# Decimal used as the exact intermediate when rounding numeric text or JSON numbers.
+# Decimal that holds numbers written with an exponent.
 EXACT_DECIMAL = "decimal(38,12)"
 
 
@@ -70,9 +70,23 @@ def round_whole(c) -> Column:
     return F.round(_col(c)).cast("bigint")
 
 
-def _decimal_text(c) -> Column:
+def rounded_text(c) -> Column:
+    """Decimal text as a whole number, rounded half away from zero; anything else NULL.
+
+    Rounding depends on the first decimal digit alone, so the others are cut off first
+    and the value is rounded once, however many digits it has.
+    """
+    c = _col(c)
+    tenths = F.regexp_replace(c, r"(\.\d)\d+\z", "$1").try_cast("decimal(38,1)")
+    return F.when(c.rlike(DECIMAL_TEXT), F.when(c.rlike("[eE]"), F.round(c.try_cast(EXACT_DECIMAL)))
+                  .otherwise(F.round(tenths)))
+
+
+def plain_number_text(c) -> Column:
+    """Number text without exponent and trailing zeros: ``165.0`` gives ``165``, ``6.50`` gives ``6.5``."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(EXACT_DECIMAL))
+    plain = F.when(c.rlike("[eE]"), c.try_cast(EXACT_DECIMAL).cast("string")).otherwise(c)
+    return F.regexp_replace(plain, r"\.0*\z|(\.\d*[1-9])0+\z", "$1")
 
 
 def text_to_double(c) -> Column:
@@ -83,12 +97,12 @@ def text_to_double(c) -> Column:
 
 def text_to_int(c) -> Column:
     """Decimal text to INT, rounded half away from zero (``165.0`` to 165); else NULL."""
-    return F.round(_decimal_text(c)).try_cast("int")
+    return rounded_text(c).try_cast("int")
 
 
 def text_to_decimal(c, precision: int = 18) -> Column:
     """Decimal text to DECIMAL(precision, 0), rounded half away from zero; else NULL."""
-    return F.round(_decimal_text(c)).try_cast(f"decimal({precision},0)")
+    return rounded_text(c).try_cast(f"decimal({precision},0)")
 
 
 def month_start(c) -> Column:

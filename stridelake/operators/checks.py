@@ -274,13 +274,15 @@ def _prior_moments(df: DataFrame, order_col: str, bucket: Column, values: Mappin
 def _prior_zscore(x: Column, n: Column, s: Column, q: Column, shift: Column | None = None) -> Column:
     """|x - mean| / sample deviation from prior count, sum and sum of squares.
 
-    NULL with fewer than two prior values or a deviation of 0.
+    NULL with fewer than two prior values or a deviation of 0. The sums of counts are
+    exact; those of means (with ``shift``) are not, so a variance within their rounding
+    error counts as 0.
     """
     mean = F.try_divide(s.cast("double"), n.cast("double"))
     var = F.try_divide((n * q - s * s).cast("double"), (n * (n - 1)).cast("double"))
     if shift is not None:
         x = x - shift
-    tiny = F.abs(F.try_divide(q.cast("double"), n)) * F.lit(1e-12)
+    tiny = F.lit(0.0) if shift is None else F.abs(F.try_divide(q.cast("double"), n)) * F.lit(1e-12)
     std = F.when((n >= 2) & (var > tiny), F.sqrt(var))
     return F.abs(F.try_divide(x.cast("double") - mean, std))
 

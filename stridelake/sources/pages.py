@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.columns import EXACT_DECIMAL, clean_timezone, parse_iso_utc
+from stridelake.functions.columns import clean_timezone, parse_iso_utc, plain_number_text, rounded_text
 from stridelake.schemas import FACT_COLUMNS, WAREHOUSE_FIELDS
 
 # Raw keys read from each activity object, grouped by how they are converted.
@@ -55,8 +55,8 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _exact(v: Column) -> Column:
-    return F.try_variant_get(v, "$", EXACT_DECIMAL)
+def _number_text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
 
 
 def explode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +66,12 @@ def explode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``body``, ``element_index`` (0-based) and ``element`` (VARIANT).
     """
     parsed = pages.select(*PAGE_KEY_COLUMNS, "body",
-                          F.try_parse_json("body").alias("_doc"))
+                          F.try_parse_json(F.concat(F.lit('{"body":['), "body", F.lit('],"end":0}')))
+                          .alias("_wrapped"))
+    # The parser stops after the first value. Inside a wrapper, text after the array makes
+    # the whole invalid or gives a second element, so it can't pass unseen.
+    alone = F.variant_get("_wrapped", "$.body[1]", "variant").isNull()
+    parsed = parsed.withColumn("_doc", F.when(alone, F.variant_get("_wrapped", "$.body[0]", "variant")))
     parsed = parsed.withColumn("_kind", _kind(F.col("_doc")))
     is_array = F.coalesce(F.col("_kind").startswith("ARRAY"), F.lit(False))
     elements = (parsed.where(is_array)
@@ -129,15 +134,15 @@ def flatten_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     values: dict[str, Column] = {}
     for k in RAW_CODE_FIELDS:
-        values[k] = F.round(_exact(v(k))).try_cast("decimal(38,0)").cast("string")
+        values[k] = F.when(F.col("_c")[index[k]] == "number", plain_number_text(_number_text(v(k))))
     for k in RAW_TEXT_FIELDS:
         values[k] = F.try_variant_get(v(k), "$", "string")
     for k in RAW_DOUBLE_FIELDS:
         values[k] = F.try_variant_get(v(k), "$", "double")
     for k in RAW_INT_FIELDS:
-        values[k] = F.round(_exact(v(k))).try_cast("int")
+        values[k] = rounded_text(_number_text(v(k))).try_cast("int")
     for k in RAW_DECIMAL_FIELDS:
-        values[k] = F.round(_exact(v(k))).try_cast("decimal(18,0)")
+        values[k] = rounded_text(_number_text(v(k))).try_cast("decimal(18,0)")
     latlng = F.try_variant_get(v("start_latlng"), "$", "array<variant>")
     typed = classified.select(*keep, "_kind", "_c", "_wrong",
                               *[values[k].alias(f"_x_{k}") for k in values],

@@ -35,6 +35,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _jvm_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _jvm_path(spark, path)
@@ -157,7 +162,8 @@ class AppendOnlyTable:
 
     Each append is committed under ``<root>/part-<tag>/``; appending the same tag
     again is a no-op, so retried runs never add a row twice and earlier entries are
-    never rewritten.
+    never rewritten. A part that a crash left half-written is passed over, and the next
+    attempt gets a folder of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema, base: str | None = None,
@@ -168,11 +174,16 @@ class AppendOnlyTable:
         self.base = base
         self.fmt = fmt
 
-    def _part(self, tag: str) -> str:
-        return f"{self.root}/part-{tag}"
+    def _attempts(self, tag: str) -> list[str]:
+        """Folders begun for ``tag``; a crash may have left some of them half-written."""
+        return [f"{self.root}/{n}" for n in sorted(list_dir(self.spark, self.root))
+                if n == f"part-{tag}" or n.startswith(f"part-{tag}.try")]
+
+    def _committed(self, tag: str) -> list[str]:
+        return [p for p in self._attempts(tag) if path_exists(self.spark, f"{p}/_SUCCESS")][:1]
 
     def has(self, tag: str) -> bool:
-        return path_exists(self.spark, f"{self._part(tag)}/_SUCCESS")
+        return bool(self._committed(tag))
 
     def parts(self) -> list[str]:
         return [f"{self.root}/{n}" for n in sorted(list_dir(self.spark, self.root))
@@ -188,12 +199,14 @@ class AppendOnlyTable:
         return self._read(paths)
 
     def read_tag(self, tag: str) -> DataFrame:
-        return self._read([self._part(tag)] if self.has(tag) else [])
+        return self._read(self._committed(tag))
 
     def append(self, df: DataFrame, tag: str) -> bool:
         """Commit ``df`` as the part for ``tag`` unless that part exists; True if written."""
         if self.has(tag):
             return False
+        begun = len(self._attempts(tag))
+        path = f"{self.root}/part-{tag}" + (f".try{begun:04d}" if begun else "")
         (df.select(*[f.name for f in self.schema.fields]).write.format(self.fmt)
-         .mode("errorifexists").save(self._part(tag)))
+         .mode("errorifexists").save(path))
         return True

@@ -107,3 +107,23 @@ def test_landed_json_files(spark, tmp_path):
     assert {r.athlete_id for r in rows.collect()} == {7}
     assert rejects.count() == 1
     assert rows.first().landed_at is not None
+
+
+def _page(spark, body):
+    return spark.createDataFrame([(1, 7, None, body)], "page_id long, athlete_id long, landed_at timestamp_ntz, body string")
+
+
+def test_text_after_the_array_rejects_the_page(spark):
+    for tail in ('[{"id":3}]', " x", "]", ",5", "}", ', "x":1'):
+        rows, rejects = flatten_pages(_page(spark, '[{"id":2}]' + tail))
+        assert rows.count() == 0 and rejects.count() == 1, tail
+    assert flatten_pages(_page(spark, ' [{"id":2}] \n'))[0].count() == 1
+
+
+def test_numbers_are_rounded_once_and_ids_never(spark):
+    body = ('[{"id":6.5,"workout_type":3.0,"kudos_count":3.4999999999999,"comment_count":2.5},'
+            '{"id":123456789012345678901234567890,"kudos_count":-2.5}]')
+    rows = {r.id: r for r in flatten_pages(_page(spark, body))[0].collect()}
+    assert set(rows) == {"6.5", "123456789012345678901234567890"}
+    assert (rows["6.5"].workout_type, rows["6.5"].kudos_count, rows["6.5"].comment_count) == ("3", 3, 3)
+    assert rows["123456789012345678901234567890"].kudos_count == -3
