@@ -4,10 +4,11 @@ Sorting the suffixes of a whole corpus in one place is out of the question, so t
 first cut into pieces that can be compared apart. Every string of ``MIN_BYTES`` bytes has
 one anchor, the 8 bytes in it with the lowest hash. Neighbouring strings with the same
 anchor form a piece, and pieces go to partitions by their anchor: equal strings always
-meet. Pieces that occur several times in one slice of the input are settled there, so a
-passage that a third of all documents share is sent once per slice.
+meet. Of equal pieces only that of the smallest document matters to others; the rest are
+repeats as a whole. They are settled in each slice of the input, so a passage that a third
+of all documents share is sent once per slice, and again where the slices meet.
 
-In each partition the pieces get a suffix array and its Burrows-Wheeler transform. Common
+In each partition the distinct pieces, taken in groups of anchors, get a suffix array and its Burrows-Wheeler transform. Common
 prefixes are then derived in order of length: intervals of suffixes that share ``n``
 characters are extended backwards through the transform and give those that share
 ``n + 1``. The expansion stops at ``MIN_BYTES``; suffixes still together are repeats.
@@ -30,6 +31,8 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 8
 #: Text whose pieces one partition compares.
 PARTITION_BYTES = 4 << 20
+#: Groups of anchors in a partition, which are compared one after another.
+GROUPS = 8
 #: A byte that UTF-8 never uses parts the pieces.
 _PART = 0xFF
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -74,8 +77,21 @@ def _gather(data: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarr
     return data[np.arange(len(shift)) + shift]
 
 
-def _repeated_in_slice(data: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Which pieces equal, byte for byte, a piece of a smaller document in the slice."""
+def _anchor_group(words: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The partition of each anchor, and its group there."""
+    keys = (words * _MIX) ^ np.uint64(0x5851F42D4C957F2D)
+    keys = ((keys ^ (keys >> np.uint64(31))) * _MIX >> np.uint64(20)).astype(np.int64)
+    return keys % partitions, keys // partitions % GROUPS
+
+
+def _runs(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of stretches of one text that touch; the input is in order."""
+    first = np.flatnonzero(np.r_[True, (begin[1:] > end[:-1]) | (text[1:] != text[:-1])])
+    return first, np.r_[first[1:], len(text)] - 1
+
+
+def _equal_to_smaller(data: np.ndarray, begin: np.ndarray, length: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which pieces equal, byte for byte, a piece of a smaller document."""
     sums = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(len(data), _MIX))]
     hashed = (sums[begin + length] - sums[begin]) * _powers(len(data), np.uint64(pow(int(_MIX), -1, 1 << 64)))[begin]
     by = np.lexsort((doc, length, hashed))
@@ -106,12 +122,13 @@ def _send_pieces(partitions: int):
             row = np.searchsorted(offsets, begin, side="right") - 1
             doc = batch.column(0).to_numpy(zero_copy_only=False)[row]
             length, place = end - begin, begin - offsets[row]
-            done = _repeated_in_slice(data, begin, length, doc)
+            done = _equal_to_smaller(data, begin, length, doc)
             rows = []
             if done.any():
-                rows.append((-1 - int(begin[0]) % partitions, pack(_join(doc[done], place[done], length[done]))))
-            keys = (_words(data)[anchor] * _MIX) ^ np.uint64(0x5851F42D4C957F2D)
-            bucket = ((keys ^ (keys >> np.uint64(31))) * _MIX >> np.uint64(33)).astype(np.int64) % partitions
+                first, last = _runs(row[done], begin[done], end[done])
+                rows.append((-1 - int(doc[0]) % partitions, pack(_join(
+                    doc[done][first], place[done][first], end[done][last] - begin[done][first]))))
+            bucket, _ = _anchor_group(_words(data)[anchor], partitions)
             left = np.flatnonzero(~done)
             left = left[np.argsort(bucket[left], kind="stable")]
             edges = np.flatnonzero(np.r_[True, np.diff(bucket[left]) != 0]) if len(left) else []
@@ -201,31 +218,21 @@ def _may_repeat(data: np.ndarray, begin: np.ndarray, anchor: np.ndarray, length:
     return likely
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    parts: list[tuple[np.ndarray, ...]] = []
-
-    def spans(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc.astype(np.int64)), pa.array(begin.astype(np.int64)),
-                                           pa.array(end.astype(np.int64))], names=["doc_id", "begin", "end"])
-
-    for batch in batches:
-        for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            raw = unpack(packed)
-            n = int(np.frombuffer(raw, "<i8", 1)[0])
-            doc = np.frombuffer(raw, "<i8", n, 8)
-            numbers = [np.frombuffer(raw, "<u4", n, 8 + 8 * n + 4 * n * i).astype(np.int64) for i in range(2 if bucket < 0 else 3)]
-            if bucket < 0:
-                yield spans(doc, numbers[0], numbers[0] + numbers[1])
-            else:
-                parts.append((doc, *numbers, np.frombuffer(raw, np.uint8, offset=8 + 20 * n)))
-    if not parts:
-        return
-    doc, place, length, anchor, data = (np.concatenate(p) for p in zip(*parts))
-    parts.clear()
+def _spans(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(doc.astype(np.int64)), pa.array(begin.astype(np.int32)),
+                                       pa.array(end.astype(np.int32))], names=["doc_id", "begin", "end"])
+
+
+def _compare(data: np.ndarray, doc: np.ndarray, place: np.ndarray, length: np.ndarray,
+             anchor: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The repeated spans among pieces that lie one after another in ``data``."""
     begin = np.cumsum(length) - length
-    own = _may_repeat(data, begin, anchor, length, doc)
-    if not own.any():
+    whole = _equal_to_smaller(data, begin, length, doc)
+    if whole.any():
+        yield _spans(doc[whole], place[whole], place[whole] + length[whole])
+    own = np.flatnonzero(~whole)
+    own = own[_may_repeat(data, begin[own], anchor[own], length[own], doc[own])]
+    if not len(own):
         return
     doc, place, length, begin = doc[own], place[own], length[own], begin[own]
     # Each piece is followed by the byte that parts it from the next.
@@ -235,10 +242,41 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     at = repeated_strings(parted, start, length, doc)
     if len(at):
         piece = np.searchsorted(start, at, side="right") - 1
-        new = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (np.diff(piece) != 0)])
-        last = np.r_[new[1:], len(at)] - 1
-        offset = place[piece[new]] - start[piece[new]]
-        yield spans(doc[piece[new]], at[new] + offset, at[last] + offset + MIN_BYTES)
+        first, last = _runs(piece, at, at + 1)
+        offset = place[piece[first]] - start[piece[first]]
+        yield _spans(doc[piece[first]], at[first] + offset, at[last] + offset + MIN_BYTES)
+
+
+def _find_repeats(partitions: int):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        parts: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                raw = unpack(packed)
+                n = int(np.frombuffer(raw, "<i8", 1)[0])
+                doc = np.frombuffer(raw, "<i8", n, 8)
+                numbers = [np.frombuffer(raw, "<u4", n, 8 + 8 * n + 4 * n * i).astype(np.int64)
+                           for i in range(2 if bucket < 0 else 3)]
+                if bucket < 0:
+                    yield _spans(doc, numbers[0], numbers[0] + numbers[1])
+                else:
+                    parts.append((doc, *numbers, np.frombuffer(raw, np.uint8, offset=8 + 20 * n)))
+        if not parts:
+            return
+        doc, place, length, anchor, data = (np.concatenate(p) for p in zip(*parts))
+        parts.clear()
+        begin = np.cumsum(length) - length
+        at = begin + anchor
+        words = np.zeros(len(at), np.uint64)
+        for i in range(ANCHOR_BYTES):
+            words = (words << np.uint64(8)) | data[at + i]
+        _, group = _anchor_group(words, partitions)
+        for g in range(GROUPS):
+            own = np.flatnonzero(group == g)
+            if len(own):
+                yield from _compare(_gather(data, begin[own], length[own]), doc[own], place[own], length[own], anchor[own])
+    return found
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -251,7 +289,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     partitions = size // PARTITION_BYTES + 1
     pieces = docs.mapInArrow(_send_pieces(partitions), "bucket long, pieces binary")
     return (pieces.repartition(partitions, F.when(F.col("bucket") < 0, -1 - F.col("bucket")).otherwise(F.col("bucket")))
-            .mapInArrow(_find_repeats, "doc_id long, begin long, end long"))
+            .mapInArrow(_find_repeats(partitions), "doc_id long, begin int, end int"))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
