@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.columns import week_start
+from stridelake.schemas import WAREHOUSE_COLUMNS
 
 # Two-sided z threshold at the 90% level.
 Z_THRESHOLD_90 = 1.645
@@ -307,3 +308,22 @@ def weekly_anomaly_backtest(activities: DataFrame, threshold: float = Z_THRESHOL
         kudos_z.alias("kudos_zscore"),
         compare(count_z, thr, "less_equals").alias("count_passed"),
         compare(kudos_z, thr, "less_equals").alias("kudos_passed")).orderBy("activity_week")
+
+
+def _missing_by_field(rows: DataFrame, name: str) -> DataFrame:
+    """One row per fact field: how many of ``rows`` have no value in it, and their share."""
+    missing = [F.count_if(F.col(c).isNull() | (F.col(c).cast("string") == "")) for c in WAREHOUSE_COLUMNS]
+    counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.array(*missing).alias("missing"))
+    fields = F.array(*[F.lit(c) for c in WAREHOUSE_COLUMNS])
+    return (counts.select("rows", F.explode(F.arrays_zip(fields.alias("field"), "missing")).alias("f"))
+            .select("f.field", F.col("f.missing").alias(f"{name}_missing"),
+                    F.try_divide("f.missing", "rows").alias(f"{name}_missing_share")))
+
+
+def field_gaps(activities: DataFrame, staged: DataFrame) -> DataFrame:
+    """Missing values (NULL or empty text) per field, in the staged batch and in the fact table.
+
+    A field that the source stopped sending arrives as NULL without an error; its share
+    of missing values shows the loss. Shares are NULL when there are no rows.
+    """
+    return _missing_by_field(staged, "staged").join(_missing_by_field(activities, "fact"), "field")

@@ -8,7 +8,7 @@ fit in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,15 +32,20 @@ def upsert(target: DataFrame, staged: DataFrame, key: str = "id") -> DataFrame:
     return append_batch(delete_matching_keys(target, staged, key), staged)
 
 
+def rank_copies(rows: DataFrame, order: list, key: str = "id") -> DataFrame:
+    """``rows`` with ``_rank``: 1 for the first row of each key by ``order``, then 2 and so on.
+
+    Rows with a NULL key all have rank 1 and take no part in the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return (rows.where(F.col(key).isNotNull()).withColumn("_rank", rank)
+            .unionByName(rows.where(F.col(key).isNull()).withColumn("_rank", F.lit(1))))
+
+
 def latest_versions(rows: DataFrame, order: list, key: str = "id") -> DataFrame:
     """One row per non-NULL key: the first row by ``order`` (a list of sort columns).
 
     Rows with a NULL key are all kept. The window partitions by key; one key holds
     only its few versions, so no partition grows with the data.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(*order)
-    keyed = (rows.where(F.col(key).isNotNull())
-             .withColumn("_rank", F.row_number().over(w))
-             .where(F.col("_rank") == 1).drop("_rank"))
-    return keyed.unionByName(rows.where(F.col(key).isNull()))
+    return rank_copies(rows, order, key).where(F.col("_rank") == 1).drop("_rank")

@@ -69,16 +69,46 @@ def yearly_statistics(activities: DataFrame, by: Sequence[str] = (),
     return out.orderBy(*by, "activity_year")
 
 
+def _summary(activities: DataFrame, by: Sequence[str], activity_type: str, period: Column,
+             name: str) -> DataFrame:
+    return (runs_only(activities, activity_type)
+            .groupBy(*_by(by), period.alias(name))
+            .agg(*_running_measures("avg_people_ran_with"),
+                 F.round(F.avg("kudos_count"), 1).alias("avg_kudos"),
+                 F.round(F.stddev_samp("kudos_count"), 1).alias("std_kudos"))
+            .orderBy(*by, name))
+
+
 def monthly_summary(activities: DataFrame, by: Sequence[str] = (),
                     activity_type: str = DEFAULT_TYPE) -> DataFrame:
     """The scheduled monthly model: the monthly measures plus kudos mean and sample
     deviation, each rounded to one decimal."""
-    out = (runs_only(activities, activity_type)
-           .groupBy(*_by(by), month_start("start_date").alias("activity_month"))
-           .agg(*_running_measures("avg_people_ran_with"),
-                F.round(F.avg("kudos_count"), 1).alias("avg_kudos"),
-                F.round(F.stddev_samp("kudos_count"), 1).alias("std_kudos")))
-    return out.orderBy(*by, "activity_month")
+    return _summary(activities, by, activity_type, month_start("start_date"), "activity_month")
+
+
+def weekly_summary(activities: DataFrame, by: Sequence[str] = (),
+                   activity_type: str = DEFAULT_TYPE) -> DataFrame:
+    """The measures of the monthly model per week, named by its Monday."""
+    return _summary(activities, by, activity_type, week_start("start_date"), "activity_week")
+
+
+def activity_streaks(activities: DataFrame) -> DataFrame:
+    """Each athlete's longest series of weeks in a row with any activity, the earliest of equals.
+
+    The window runs over an athlete's distinct active weeks, about 52 a year, so an
+    athlete with many activities costs no more than others.
+    """
+    weeks = activities.select("athlete_id", week_start("start_date").alias("week")).distinct()
+    place = F.row_number().over(Window.partitionBy("athlete_id").orderBy("week"))
+    # Weeks in a row keep their distance from the place in line.
+    streaks = (weeks.withColumn("origin", F.date_sub("week", place * 7))
+               .groupBy("athlete_id", "origin")
+               .agg(F.count(F.lit(1)).alias("weeks"), F.min("week").alias("first"), F.max("week").alias("last")))
+    best = F.max_by(F.struct("weeks", "first", "last"),
+                    F.struct("weeks", (-F.unix_date("first")).alias("earliest")))
+    return (streaks.groupBy("athlete_id").agg(best.alias("best"))
+            .select("athlete_id", F.col("best.weeks").alias("longest_streak_weeks"),
+                    F.col("best.first").alias("first_week"), F.col("best.last").alias("last_week")))
 
 
 def average_kudos_by_workout(activities: DataFrame, by: Sequence[str] = (),

@@ -16,18 +16,36 @@ from stridelake.sources.tables import read_pages, table_path
 CATCH_UP_RUN_TIMES = ("2026-01-04 00:00:00", "2026-01-11 00:00:00")
 
 
-def weekly_load(spark: SparkSession, data_dir: str, name: str, severities=None) -> WeeklyLoad:
-    """A weekly load below a fresh work folder, starting from the given tables."""
-    return WeeklyLoad(spark, new_work_dir(spark, name), read_pages(spark, data_dir),
+def weekly_load(spark: SparkSession, data_dir: str, name: str, severities=None,
+                work_root: str | None = None) -> WeeklyLoad:
+    """A weekly load that keeps its tables below ``work_root`` (default: a fresh work folder).
+
+    It starts from the given tables where that folder holds no fact table yet, and goes on
+    from what the last load left there otherwise.
+    """
+    return WeeklyLoad(spark, work_root or new_work_dir(spark, name), read_pages(spark, data_dir),
                       fact_base=table_path(data_dir, "activities"),
                       log_base=table_path(data_dir, "last_extracted"),
                       severities=severities)
 
 
 def run_weekly_incremental_load(spark: SparkSession, data_dir: str,
-                                run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Extract, stage, check, upsert and summarize one weekly run."""
-    return weekly_load(spark, data_dir, "weekly").run(run_ts)
+                                run_ts: str = DEFAULT_RUN_TS, work_root: str | None = None) -> DataFrame:
+    """Extract, stage, check, upsert and summarize one weekly run.
+
+    Give each week's call the same ``work_root`` to continue from the fact table and the
+    extraction log that the week before left. Calling again for a finished run changes nothing.
+    """
+    return weekly_load(spark, data_dir, "weekly", work_root=work_root).run(run_ts)
+
+
+def continue_weekly_load(spark: SparkSession, data_dir: str,
+                         run_times: Sequence[str] = CATCH_UP_RUN_TIMES) -> DataFrame:
+    """Weekly runs as separate calls over saved state, the last of them called twice."""
+    root = new_work_dir(spark, "continued")
+    for run_ts in [*run_times, run_times[-1]]:
+        fact = run_weekly_incremental_load(spark, data_dir, run_ts, root)
+    return fact
 
 
 def rerun_weekly_load_after_failure(spark: SparkSession, data_dir: str,

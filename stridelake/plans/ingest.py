@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.operators.audit import late_rows_missed_by_watermark as _late_rows
 from stridelake.operators.audit import watermark_run_audit as _run_audit
 from stridelake.plans.weekly_load import extract_new_activities as _extract
-from stridelake.schemas import FACT_COLUMNS, FACT_SCHEMA
+from stridelake.schemas import FACT_COLUMNS, FACT_SCHEMA, REJECTS_SCHEMA
 from stridelake.sources.exports import (
     DatedExportStore,
     load_staging,
@@ -16,7 +16,7 @@ from stridelake.sources.exports import (
     write_pipe_files,
 )
 from stridelake.sources.pages import FLAT_COLUMNS, flatten_pages
-from stridelake.sources.storage import new_work_dir, path_exists, safe_tag
+from stridelake.sources.storage import AppendOnlyTable, new_work_dir, path_exists, safe_tag
 from stridelake.sources.tables import (
     read_activities,
     read_export_rows,
@@ -31,9 +31,19 @@ from stridelake.sources.watermark import watermark_text
 DEFAULT_RUN_TS = "2026-01-11 00:00:00"
 
 
-def flatten_activity_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed activity rows from the landed pages (copies of a page count once)."""
-    rows, _ = flatten_pages(read_pages(spark, data_dir))
+def _keep_rejects(spark: SparkSession, rejects: DataFrame, name: str, work_root: str | None) -> None:
+    """Write rejects, with their raw text, below ``work_root`` (default: a fresh work folder)."""
+    root = work_root or new_work_dir(spark, name)
+    AppendOnlyTable(spark, f"{root}/rejects", REJECTS_SCHEMA).append(rejects, name)
+
+
+def flatten_activity_pages(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Typed activity rows from the landed pages (copies of a page count once).
+
+    Rejected pages and elements go to the ``rejects`` table below ``work_root``.
+    """
+    rows, rejects = flatten_pages(read_pages(spark, data_dir))
+    _keep_rejects(spark, rejects, "flatten", work_root)
     return rows.select(*FLAT_COLUMNS)
 
 
@@ -65,9 +75,14 @@ def extract_new_activities(spark: SparkSession, data_dir: str, run_ts: str = DEF
     return batch
 
 
-def load_staging_batch(spark: SparkSession, data_dir: str, export_date=None) -> DataFrame:
-    """The stage task: the newest (or given) export date's records as typed rows."""
-    staged, _ = load_staging(read_export_rows(spark, data_dir), export_date)
+def load_staging_batch(spark: SparkSession, data_dir: str, export_date=None,
+                       work_root: str | None = None) -> DataFrame:
+    """The stage task: the newest (or given) export date's records as typed rows.
+
+    Rejected records go to the ``rejects`` table below ``work_root``.
+    """
+    staged, rejects = load_staging(read_export_rows(spark, data_dir), export_date)
+    _keep_rejects(spark, rejects, "staging", work_root)
     return staged
 
 

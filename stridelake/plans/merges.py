@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridelake.operators import merge
 from stridelake.plans.quality import staged_batch
@@ -14,6 +15,9 @@ from stridelake.sources.storage import AppendOnlyTable, VersionedTable, new_work
 from stridelake.sources.tables import read_activities, read_export_rows, table_path
 
 
+STAGING_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("export_date", T.DateType())])
+
+
 def _fact_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{new_work_dir(spark, name)}/activities",
                           base=table_path(data_dir, "activities"), schema=FACT_SCHEMA)
@@ -38,6 +42,23 @@ def delete_matching_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.delete_matching_keys(read_activities(spark, data_dir), staged_batch(spark, data_dir))
 
 
+def repair_duplicate_activities(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Keep one row per activity id, the one with most kudos, as a new fact-table version.
+
+    The surplus rows go to the ``surplus`` table below ``work_root`` (default: a fresh
+    work folder).
+    """
+    root = work_root or new_work_dir(spark, "repair")
+    ranked = merge.rank_copies(read_activities(spark, data_dir), [F.desc_nulls_last("kudos_count")])
+    # Ties are settled once: both tables come from the same written ranks.
+    ranks = VersionedTable(spark, f"{root}/ranked")
+    ranked = ranks.read_path(ranks.write(ranked))
+    fact = VersionedTable(spark, f"{root}/activities", schema=FACT_SCHEMA)
+    fact.write(ranked.where("_rank = 1").select(*FACT_COLUMNS))
+    VersionedTable(spark, f"{root}/surplus").write(ranked.where("_rank > 1").select(*FACT_COLUMNS))
+    return fact.read()
+
+
 def rebuild_fact_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table from scratch by replaying every export in date order.
 
@@ -54,7 +75,7 @@ def rebuild_fact_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     staging_path = f"{root}/staging"
     staged.select(*FACT_COLUMNS, "export_date").write.partitionBy("export_date") \
         .mode("errorifexists").parquet(staging_path)
-    staging = spark.read.parquet(staging_path)
+    staging = spark.read.schema(STAGING_SCHEMA).parquet(staging_path)
     dates = [r[0] for r in staging.select("export_date").distinct().orderBy("export_date").collect()]
     fact = VersionedTable(spark, f"{root}/activities", schema=FACT_SCHEMA)
     for d in dates:

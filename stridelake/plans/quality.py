@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import checks
+from stridelake.schemas import REPORT_SCHEMA
 from stridelake.sources.exports import load_staging
+from stridelake.sources.storage import AppendOnlyTable, new_work_dir
 from stridelake.sources.tables import read_activities, read_export_rows
 
 
@@ -55,10 +57,18 @@ def kudos_avg_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.kudos_avg_zscore(read_activities(spark, data_dir), staged_batch(spark, data_dir))
 
 
-def validate_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three default checks on the staged batch, as a report."""
-    return checks.validate_staged_batch(spark, read_activities(spark, data_dir),
-                                        staged_batch(spark, data_dir))
+def validate_staged_batch(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                          tag: str = "report") -> DataFrame:
+    """The three default checks on the staged batch, as a report.
+
+    The report is appended once per ``tag`` to the ``validation_reports`` table below
+    ``work_root`` (default: a fresh work folder) and read back from there.
+    """
+    root = work_root or new_work_dir(spark, "validation")
+    reports = AppendOnlyTable(spark, f"{root}/validation_reports", REPORT_SCHEMA)
+    reports.append(checks.validate_staged_batch(spark, read_activities(spark, data_dir),
+                                                staged_batch(spark, data_dir)), tag)
+    return reports.read_tag(tag)
 
 
 def severity_gate(spark: SparkSession, data_dir: str, severities=None) -> DataFrame:
@@ -68,6 +78,11 @@ def severity_gate(spark: SparkSession, data_dir: str, severities=None) -> DataFr
     return checks.severity_gate(report)
 
 
+def staged_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per field in the staged batch and in the fact table."""
+    return checks.field_gaps(read_activities(spark, data_dir), staged_batch(spark, data_dir))
+
+
 def compare_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A custom check written as two SQL queries: the staged batch must not be larger
     than the fact table it is merged into."""

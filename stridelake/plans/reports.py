@@ -10,6 +10,17 @@ from stridelake.sources.storage import VersionedTable, new_work_dir
 from stridelake.sources.tables import read_activities, table_path
 
 
+# A model as SQL text: activity types ranked by their kudos in each year.
+KUDOS_RANK_BY_TYPE_SQL = """
+WITH yearly AS (
+  SELECT EXTRACT(YEAR FROM start_date) AS activity_year, type, SUM(kudos_count) AS total_kudos
+  FROM activities GROUP BY EXTRACT(YEAR FROM start_date), type)
+SELECT activity_year, type, total_kudos,
+       RANK() OVER (PARTITION BY activity_year ORDER BY total_kudos DESC NULLS LAST) AS kudos_rank
+FROM yearly
+"""
+
+
 def monthly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly running totals: miles, hours, elevation and company."""
     return rollups.monthly_statistics(read_activities(spark, data_dir))
@@ -30,6 +41,16 @@ def monthly_summary_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_summary(read_activities(spark, data_dir), by=["athlete_id"])
 
 
+def weekly_summary_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly running summary per athlete."""
+    return rollups.weekly_summary(read_activities(spark, data_dir), by=["athlete_id"])
+
+
+def athlete_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of consecutive active weeks per athlete."""
+    return rollups.activity_streaks(read_activities(spark, data_dir))
+
+
 def average_kudos_by_workout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean kudos and speed of runs per workout type, highest kudos first."""
     return rollups.average_kudos_by_workout(read_activities(spark, data_dir))
@@ -93,13 +114,38 @@ def materialize_model(spark: SparkSession, model: DataFrame, table_root: str,
     return table.read()
 
 
-def build_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model task: rebuild ``activity_summary_monthly`` in full from the fact table."""
-    root = new_work_dir(spark, "models")
+def build_monthly_summary(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """The model task: rebuild ``activity_summary_monthly`` in full from the fact table.
+
+    The table lies below ``work_root`` (default: a fresh work folder); its old rows all go.
+    """
+    root = work_root or new_work_dir(spark, "models")
     model = rollups.monthly_summary(read_activities(spark, data_dir))
     return materialize_model(spark, model, f"{root}/activity_summary_monthly").orderBy("activity_month")
 
 
+def build_sql_model(spark: SparkSession, data_dir: str, table: str, model: str, work_root: str) -> DataFrame:
+    """Replace ``table`` below ``work_root`` with the result of a query over ``activities``.
+
+    ``model`` is the query, or the path of a ``.sql`` file that holds it.
+    """
+    if model.endswith(".sql"):
+        model = spark.read.text(model, wholetext=True).first()[0]
+    # A session of its own keeps the view from hiding one of the caller's.
+    session = spark.newSession()
+    read_activities(session, data_dir).createOrReplaceTempView("activities")
+    path = VersionedTable(session, f"{work_root}/{table}").write(session.sql(model))
+    return VersionedTable(spark, f"{work_root}/{table}").read_path(path)
+
+
+def materialize_sql_model(spark: SparkSession, data_dir: str, table: str = "kudos_rank_by_type",
+                          model: str = KUDOS_RANK_BY_TYPE_SQL) -> DataFrame:
+    """A reporting table built twice from a model's SQL text; it holds the result once."""
+    root = new_work_dir(spark, "models")
+    build_sql_model(spark, data_dir, table, model, root)
+    return build_sql_model(spark, data_dir, table, model, root)
+
+
 def reporting_models(activities: DataFrame, year: int = rollups.DEFAULT_YEAR) -> dict[str, DataFrame]:
     """Every reporting model, keyed by table name, from one fact snapshot."""
     return {
@@ -174,6 +220,29 @@ SELECT athlete_id, CAST(date_trunc('month', start_date) AS DATE) AS activity_mon
 FROM activities WHERE type = 'Run' GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+WEEKLY_SUMMARY_BY_ATHLETE_SQL = f"""
+SELECT athlete_id, CAST(date_trunc('week', start_date) AS DATE) AS activity_week,
+{_RUNNING_MEASURES_SQL.format(avg_name="avg_people_ran_with")},
+  round(avg(kudos_count), 1) AS avg_kudos,
+  round(stddev_samp(kudos_count), 1) AS std_kudos
+FROM activities WHERE type = 'Run' GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+ATHLETE_ACTIVITY_STREAKS_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT athlete_id, CAST(date_trunc('week', start_date) AS DATE) AS week FROM activities),
+starts AS (
+  SELECT *, coalesce(week - lag(week) OVER a <> 7, true) AS new_streak
+  FROM weeks WINDOW a AS (PARTITION BY athlete_id ORDER BY week)),
+numbered AS (
+  SELECT *, count(*) FILTER (new_streak) OVER (PARTITION BY athlete_id ORDER BY week) AS streak FROM starts),
+streaks AS (
+  SELECT athlete_id, count(*) AS longest_streak_weeks, min(week) AS first_week, max(week) AS last_week
+  FROM numbered GROUP BY athlete_id, streak)
+SELECT * FROM streaks
+QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY longest_streak_weeks DESC, first_week) = 1
+"""
+
 AVERAGE_KUDOS_BY_WORKOUT_SQL = """
 SELECT workout_type, avg(kudos_count) AS average_kudos, avg(average_speed) AS average_speed
 FROM activities WHERE type = 'Run' GROUP BY 1
@@ -236,6 +305,9 @@ REFERENCE_SQL = {
     "yearly_statistics_by_athlete": YEARLY_STATISTICS_BY_ATHLETE_SQL,
     "build_monthly_summary": MONTHLY_SUMMARY_SQL,
     "monthly_summary_by_athlete": MONTHLY_SUMMARY_BY_ATHLETE_SQL,
+    "weekly_summary_by_athlete": WEEKLY_SUMMARY_BY_ATHLETE_SQL,
+    "athlete_activity_streaks": ATHLETE_ACTIVITY_STREAKS_SQL,
+    "materialize_sql_model": KUDOS_RANK_BY_TYPE_SQL,
     "average_kudos_by_workout": AVERAGE_KUDOS_BY_WORKOUT_SQL,
     "average_kudos_by_workout_by_athlete": AVERAGE_KUDOS_BY_WORKOUT_BY_ATHLETE_SQL,
     "weekly_kudos_totals": WEEKLY_KUDOS_TOTALS_SQL,

@@ -37,9 +37,7 @@ def extract_new_activities(pages: DataFrame, watermark: str, run_ts: str
     date, is dropped. An activity present in two distinct pages gives two rows.
     """
     landed = pages.where(F.col("landed_at") <= timestamp_literal(run_ts))
-    rows, rejects = flatten_pages(landed)
-    batch = rows.where(F.col("start_date") > timestamp_literal(watermark))
-    return batch, rejects
+    return flatten_pages(landed, where=F.col("start_date") > timestamp_literal(watermark))
 
 
 class WeeklyLoad:

@@ -10,6 +10,7 @@ warehouse columns by position.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +43,19 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "lineSep": "\n",
 }
-# Quoted records may span lines, so files are read whole.
-CSV_READ_OPTIONS = {"multiLine": "true", "mode": "PERMISSIVE"}
+# Quoted records may span lines, so files are read whole. Naming the line separator keeps
+# the reader from turning carriage returns inside a field into line feeds.
+CSV_READ_OPTIONS = {"multiLine": "true", "mode": "PERMISSIVE", "lineSep": "\n"}
+# Rows per export file. A file is read by one task, so this bounds a task's work.
+MAX_RECORDS_PER_FILE = 1_000_000
+# Values of DOUBLE fields that are written as words.
+NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 
 # A quoted field: it opens at the start of the record or right after a separator,
 # and doubled quotes inside it are part of the value.
 _QUOTED_FIELD = r'(?:^|(?<=\|))"[^"]*+(?:""[^"]*+)*+"'
+# A quote that begins a field and has no partner, once all quoted fields are removed.
+_OPEN_QUOTE = r'(?:^|\|)"'
 _TRAILING_CR = "\r\\z"
 
 _TEXT_DDL = ", ".join(f"`{c}` string" for c in WAREHOUSE_COLUMNS)
@@ -57,12 +65,21 @@ REJECT_COLUMNS = ["source", "page_id", "landed_at", "export_date", "athlete_id",
 
 
 def field_count(record: Column) -> Column:
-    """Number of ``|``-separated fields, not counting separators inside quotes."""
+    """Number of ``|``-separated fields, not counting separators inside quotes.
+
+    NULL when a quote is left open, as nothing tells where its field ends.
+    """
     unquoted = F.regexp_replace(record, _QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, r"\|", -1))
+    return F.when(~unquoted.rlike(_OPEN_QUOTE), F.size(F.split(unquoted, r"\|", -1)))
+
+
+def text_to_any_double(text: Column) -> Column:
+    """Decimal text or one of the words for NaN and the infinities to DOUBLE."""
+    return F.when(text.isin(NON_FINITE), text.try_cast("double")).otherwise(text_to_double(text))
 
 
-def coerce_texts(df: DataFrame, texts: dict[str, Column], keep: list) -> DataFrame:
+def coerce_texts(df: DataFrame, texts: dict[str, Column], keep: list,
+                 to_double: Callable[[Column], Column] = text_to_double) -> DataFrame:
     """Typed warehouse columns and ``_problems`` ('' when fine) from field texts.
 
     Empty text is NULL. Numbers must be decimal text; INT and DECIMAL(18,0) fields
@@ -80,7 +97,7 @@ def coerce_texts(df: DataFrame, texts: dict[str, Column], keep: list) -> DataFra
         return F.array(*[F.col(f"_s_{c}") for c in names[kind]])
 
     converters = {
-        T.DoubleType: lambda x: text_to_double(x),
+        T.DoubleType: lambda x: to_double(x),
         T.IntegerType: lambda x: text_to_int(x),
         T.DecimalType: lambda x: text_to_decimal(x, 18),
     }
@@ -129,7 +146,8 @@ def parse_export_records(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     keep = ["export_date", "athlete_id", "line_no", "record", "_fields"]
     typed = coerce_texts(parsed, {c: F.col(f"_t.`{c}`") for c in WAREHOUSE_COLUMNS}, keep)
-    reason = (F.when(F.col("_fields") != 24,
+    reason = (F.when(F.col("_fields").isNull(), F.lit("a quote is left open"))
+              .when(F.col("_fields") != 24,
                      F.format_string("expected 24 fields, found %d", F.col("_fields")))
               .otherwise(F.col("_problems")))
     typed = typed.withColumn("_reason", reason)
@@ -179,19 +197,23 @@ def write_pipe_files(df: DataFrame, path: str, partitions: int | None = None) ->
     Rows are range-partitioned by ``(athlete_id, id)`` first: tasks get equal shares
     of rows, an athlete with many activities is split over several tasks, and small
     athletes share a task, so every folder holds few files and no task is skewed.
-    ``path`` must not exist yet; the write commits with a ``_SUCCESS`` marker.
+    Unless given, the number of tasks follows the number of rows, and no file holds more
+    than ``MAX_RECORDS_PER_FILE``. ``path`` must not exist yet; the write commits with a
+    ``_SUCCESS`` marker.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                          df.count() // MAX_RECORDS_PER_FILE + 1)
     (_export_frame(df).repartitionByRange(n, "athlete_id", "id")
      .write.options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS)
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("athlete_id").mode("errorifexists").csv(path))
 
 
 def read_pipe_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read files written by :func:`write_pipe_files` back into typed fact rows.
 
-    Fields bind by position and convert by the staging rules; ``athlete_id`` comes
-    from the folder. Returns ``(rows, rejects)``.
+    Fields bind by position and convert by the staging rules, NaN and infinite distances
+    and speeds included; ``athlete_id`` comes from the folder. Returns ``(rows, rejects)``.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in WAREHOUSE_COLUMNS]
                                + [T.StructField("athlete_id", T.LongType(), True)])
@@ -199,7 +221,8 @@ def read_pipe_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
            .schema(text_schema).csv(path))
     raw = raw.withColumn("_raw", F.concat_ws("|", *[F.coalesce(F.col(c), F.lit(""))
                                                      for c in WAREHOUSE_COLUMNS]))
-    typed = coerce_texts(raw, {c: F.col(c) for c in WAREHOUSE_COLUMNS}, ["athlete_id", "_raw"])
+    typed = coerce_texts(raw, {c: F.col(c) for c in WAREHOUSE_COLUMNS}, ["athlete_id", "_raw"],
+                         to_double=text_to_any_double)
     typed = typed.withColumn("_reason", F.col("_problems"))
     rows = typed.where(F.col("_reason") == "").select(*FACT_COLUMNS)
     rejects = (typed.where(F.col("_reason") != "")

@@ -181,12 +181,14 @@ def flatten_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejects
 
 
-def flatten_pages(pages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def flatten_pages(pages: DataFrame, dedupe: bool = True, where: Column | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
     """Typed activity rows and rejects from landed pages.
 
     Returns ``(rows, rejects)``. ``rows`` has the fact columns, then ``page_id``,
     ``landed_at`` and ``element_index``; ``rejects`` has the quarantine columns
-    (source ``page``). With ``dedupe``, copies of a page count once.
+    (source ``page``). With ``dedupe``, copies of a page count once. Rows that fail
+    ``where`` are dropped before copies are looked for, so they are never shuffled.
     """
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
     if not pages.isStreaming and pages.rdd.getNumPartitions() < parallelism:
@@ -195,6 +197,8 @@ def flatten_pages(pages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, Dat
         pages = pages.repartition(parallelism, "page_id")
     elements, page_rejects = explode_pages(pages)
     rows, element_rejects = flatten_elements(elements)
+    if where is not None:
+        rows = rows.where(where)
     rejects = page_rejects.unionByName(element_rejects)
     if dedupe:
         rows = rows.dropDuplicates(["page_id", "element_index"])

@@ -90,3 +90,29 @@ def test_dated_store_replaces_a_date(spark):
     assert [r.id for r in rows.collect()] == ["3"]
     older, _ = store.read("2026-01-04")
     assert sorted(r.id for r in older.collect()) == ["1", "2"]
+
+
+def test_open_quotes_are_rejected(spark):
+    parts = GOOD.split("|")
+    # Made-up names with a quote that never closes, in the middle and in the last field.
+    inside = "|".join([parts[0], '"Café loop', *parts[2:]])
+    last = "|".join([*parts[:23], '"2.25'])
+    closed = "|".join([parts[0], '"Café ""loop"""', *parts[2:]])
+    staged, rejects = _stage(spark, [inside, last, closed])
+    assert [r.name for r in staged] == ['Café "loop"']
+    assert {r.raw for r in rejects} == {inside, last}
+    assert {r.reason for r in rejects} == {"a quote is left open"}
+
+
+def test_files_keep_carriage_returns_and_non_finite_numbers(spark):
+    names = ["a\rb", "a\r\nb", "a\nb", "\r", "x\r\n"]
+    speeds = [float("nan"), float("inf"), float("-inf"), 1.5, None]
+    df = facts(spark, [{"id": str(i), "name": n, "average_speed": v}
+                       for i, (n, v) in enumerate(zip(names, speeds))])
+    path = f"{new_work_dir(spark, 'test-export')}/files"
+    write_pipe_files(df, path)
+    back, rejects = read_pipe_files(spark, path)
+    assert rejects.count() == 0
+    rows = sorted(back.collect(), key=lambda r: r.id)
+    assert [r.name for r in rows] == names
+    assert [str(r.average_speed) for r in rows] == [str(v) for v in speeds]
