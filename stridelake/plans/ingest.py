@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridelake.operators.audit import kudos_history, rejects_by_reason
 from stridelake.operators.audit import late_rows_missed_by_watermark as _late_rows
 from stridelake.operators.audit import watermark_run_audit as _run_audit
 from stridelake.plans.weekly_load import extract_new_activities as _extract
@@ -12,6 +13,7 @@ from stridelake.schemas import FACT_COLUMNS, FACT_SCHEMA, REJECTS_SCHEMA
 from stridelake.sources.exports import (
     DatedExportStore,
     load_staging,
+    parse_export_records,
     read_pipe_files,
     write_pipe_files,
 )
@@ -42,16 +44,16 @@ def flatten_activity_pages(spark: SparkSession, data_dir: str, work_root: str |
 
     Rejected pages and elements go to the ``rejects`` table below ``work_root``.
     """
-    rows, rejects = flatten_pages(read_pages(spark, data_dir))
+    rows, rejects = flatten_pages(read_pages(spark, data_dir), save=True)
     _keep_rejects(spark, rejects, "flatten", work_root)
     return rows.select(*FLAT_COLUMNS)
 
 
-def extract_batch(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS
-                  ) -> tuple[DataFrame, DataFrame]:
+def extract_batch(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS,
+                  dedupe: bool = True, save: bool = False) -> tuple[DataFrame, DataFrame]:
     """The extract step's batch and rejects, against the given log's watermark."""
     watermark = watermark_text(read_log(spark, data_dir))
-    return _extract(read_pages(spark, data_dir), watermark, run_ts)
+    return _extract(read_pages(spark, data_dir), watermark, run_ts, dedupe, save)
 
 
 def extract_new_activities(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS
@@ -64,7 +66,7 @@ def extract_new_activities(spark: SparkSession, data_dir: str, run_ts: str = DEF
     """
     root = new_work_dir(spark, "extract")
     tag = safe_tag(run_ts)
-    batch, rejects = extract_batch(spark, data_dir, run_ts)
+    batch, rejects = extract_batch(spark, data_dir, run_ts, save=True)
     rejects.write.mode("errorifexists").parquet(f"{root}/rejects")
     batch.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{root}/batch")
     batch = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/batch")
@@ -93,6 +95,19 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
     return page_rejects.unionByName(export_rejects)
 
 
+def rejected_records_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected pages, elements and export records of all dates, counted by day and reason."""
+    _, page_rejects = flatten_pages(read_pages(spark, data_dir), dedupe=False)
+    _, export_rejects = parse_export_records(read_export_rows(spark, data_dir))
+    return rejects_by_reason(page_rejects.unionByName(export_rejects))
+
+
+def activity_kudos_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the kudos of each activity changed from one landed page to the next."""
+    rows, _ = flatten_pages(read_pages(spark, data_dir), dedupe=False)
+    return kudos_history(rows)
+
+
 def export_pipe_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table as delimited files, one folder per athlete; read them back."""
     path = f"{new_work_dir(spark, 'export')}/activities"
@@ -153,7 +168,8 @@ def advance_watermark(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_
     """Log ``run_ts`` when the extract batch is not empty; return the whole log."""
     root = new_work_dir(spark, "log")
     log = ExtractionLog(spark, f"{root}/last_extracted", base=table_path(data_dir, "last_extracted"))
-    batch, _ = extract_batch(spark, data_dir, run_ts)
+    # Copies do not matter here, and without their removal the first row found ends the search.
+    batch, _ = extract_batch(spark, data_dir, run_ts, dedupe=False)
     if not batch.isEmpty():
         log.append_run(run_ts, safe_tag(run_ts))
     return log.read()

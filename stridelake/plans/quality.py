@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import checks
+from stridelake.operators.audit import reconcile_exports
 from stridelake.schemas import REPORT_SCHEMA
-from stridelake.sources.exports import load_staging
+from stridelake.sources.exports import load_staging, parse_export_records
 from stridelake.sources.storage import AppendOnlyTable, new_work_dir
 from stridelake.sources.tables import read_activities, read_export_rows
 
@@ -92,6 +93,12 @@ def compare_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
                                   check_name="batch_not_larger_than_fact")
 
 
+def reconcile_exports_with_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported activities that the fact table lacks or holds with other values."""
+    staged, _ = parse_export_records(read_export_rows(spark, data_dir))
+    return reconcile_exports(staged, read_activities(spark, data_dir))
+
+
 def validation_checks_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both anomaly checks per athlete against the athlete's own weekly history."""
     return checks.validation_checks_by_athlete(read_activities(spark, data_dir),

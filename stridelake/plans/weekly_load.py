@@ -29,15 +29,16 @@ from stridelake.sources.watermark import ExtractionLog, watermark_text
 REPORT_RUN_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [T.StructField("run_ts", T.TimestampNTZType())])
 
 
-def extract_new_activities(pages: DataFrame, watermark: str, run_ts: str
-                           ) -> tuple[DataFrame, DataFrame]:
+def extract_new_activities(pages: DataFrame, watermark: str, run_ts: str, dedupe: bool = True,
+                           save: bool = False) -> tuple[DataFrame, DataFrame]:
     """Flatten pages landed by ``run_ts``; keep rows starting strictly after ``watermark``.
 
     Returns ``(batch, rejects)``. A row exactly on the watermark, or with no start
     date, is dropped. An activity present in two distinct pages gives two rows.
+    ``dedupe`` and ``save`` work as in :func:`flatten_pages`.
     """
     landed = pages.where(F.col("landed_at") <= timestamp_literal(run_ts))
-    return flatten_pages(landed, where=F.col("start_date") > timestamp_literal(watermark))
+    return flatten_pages(landed, dedupe, F.col("start_date") > timestamp_literal(watermark), save)
 
 
 class WeeklyLoad:
@@ -68,7 +69,7 @@ class WeeklyLoad:
         """Extract the batch and file it under the run date (replacing that date)."""
         tag = safe_tag(run_ts)
         watermark = watermark_text(self.log.read())
-        batch, rejects = extract_new_activities(self.pages, watermark, run_ts)
+        batch, rejects = extract_new_activities(self.pages, watermark, run_ts, save=True)
         self.rejects.append(rejects, f"{tag}-pages")
         # The batch is written once; the export and every later step read that copy.
         batch = self.extracted.read_path(self.extracted.write(batch.select(*FACT_COLUMNS), tag=tag))

@@ -22,7 +22,8 @@ Rules:
 * An element with neither ``id`` nor ``start_date`` is rejected.
 
 Copies of one page (equal ``page_id``) count once. They are removed after
-flattening, on the compact typed rows, so the shuffle never carries the raw bodies.
+flattening, on the compact typed rows. Raw bodies are only moved when the input has
+fewer splits than the cluster has cores.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.columns import clean_timezone, parse_iso_utc, plain_number_text, rounded_text
 from stridelake.schemas import FACT_COLUMNS, WAREHOUSE_FIELDS
+from stridelake.sources.storage import settle
 
 # Raw keys read from each activity object, grouped by how they are converted.
 RAW_DOUBLE_FIELDS = ["distance", "moving_time", "elapsed_time", "average_speed", "max_speed",
@@ -49,6 +51,10 @@ NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 PAGE_KEY_COLUMNS = ["athlete_id", "page_id", "landed_at"]
 FLAT_COLUMNS = FACT_COLUMNS + ["page_id", "landed_at"]
 
+# Reasons for elements that no key identifies.
+NO_KEY = "neither id nor start_date"
+NOT_AN_OBJECT = "element is not a JSON object"
+
 
 def _kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: NULL when the key is absent, VOID for JSON null."""
@@ -59,11 +65,11 @@ def _number_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def explode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split pages into array elements and rejected pages.
+def explode_pages(pages: DataFrame) -> DataFrame:
+    """One row per array element, and one per page that has to be rejected.
 
-    Returns ``(elements, page_rejects)``. ``elements`` holds the page columns plus
-    ``body``, ``element_index`` (0-based) and ``element`` (VARIANT).
+    Holds the page columns plus ``body``, ``element_index`` (0-based), ``element``
+    (VARIANT) and ``page_problem``. A rejected page has a problem and no element.
     """
     parsed = pages.select(*PAGE_KEY_COLUMNS, "body",
                           F.try_parse_json(F.concat(F.lit('{"body":['), "body", F.lit('],"end":0}')))
@@ -74,20 +80,14 @@ def explode_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parsed.withColumn("_doc", F.when(alone, F.variant_get("_wrapped", "$.body[0]", "variant")))
     parsed = parsed.withColumn("_kind", _kind(F.col("_doc")))
     is_array = F.coalesce(F.col("_kind").startswith("ARRAY"), F.lit(False))
-    elements = (parsed.where(is_array)
-                .select(*PAGE_KEY_COLUMNS, "body",
-                        F.posexplode(F.variant_get("_doc", "$", "array<variant>"))
-                        .alias("element_index", "element")))
-    reason = (F.when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), F.lit("empty body"))
-              .when(F.col("_doc").isNull(), F.lit("body is not valid JSON"))
-              .otherwise(F.concat(F.lit("body is not a JSON array: "), F.col("_kind"))))
-    page_rejects = (parsed.where(~is_array)
-                    .select(F.lit("page").alias("source"), "page_id", "landed_at",
-                            F.lit(None).cast("date").alias("export_date"), "athlete_id",
-                            F.lit(None).cast("int").alias("line_no"),
-                            F.lit(None).cast("int").alias("element_index"),
-                            F.col("body").alias("raw"), reason.alias("reason")))
-    return elements, page_rejects
+    problem = (F.when(is_array, F.lit(None))
+               .when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), F.lit("empty body"))
+               .when(F.col("_doc").isNull(), F.lit("body is not valid JSON"))
+               .otherwise(F.concat(F.lit("body is not a JSON array: "), F.col("_kind"))))
+    elements = F.when(is_array, F.variant_get("_doc", "$", "array<variant>"))
+    return (parsed.select(*PAGE_KEY_COLUMNS, "body", problem.alias("page_problem"),
+                          F.posexplode_outer(elements).alias("element_index", "element"))
+            .where(F.col("element_index").isNotNull() | F.col("page_problem").isNotNull()))
 
 
 # Expected JSON kind of each raw key: a number, text, or anything (coordinates are
@@ -107,15 +107,18 @@ def _kind_class(kind: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def flatten_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and element rejects from the output of :func:`explode_pages`.
+def flatten_elements(elements: DataFrame) -> DataFrame:
+    """Typed columns for the output of :func:`explode_pages`, with ``reason`` and ``raw``.
+
+    ``reason`` says why a row is rejected and is empty for accepted rows; ``raw`` is the
+    page's body for rejected rows only.
 
     Every key is looked up once into an array of VARIANT values. The JSON kind of
     each value is classified with higher-order functions over that array, which
     keeps the generated code small however many keys there are; each key then
     needs one typed lookup.
     """
-    keep = [*PAGE_KEY_COLUMNS, "element_index", "body"]
+    keep = [*PAGE_KEY_COLUMNS, "element_index", "body", "page_problem"]
     e = F.col("element")
     index = {k: i for i, k in enumerate(RAW_KEYS)}
     looked_up = elements.select(
@@ -163,43 +166,43 @@ def flatten_elements(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
     problems = F.concat_ws("; ", F.array_join(F.col("_wrong"), "; "), *unfit)
     checked = typed.select(
         *keep,
-        F.when(~is_object, F.lit("element is not a JSON object")).otherwise(problems)
+        F.when(~is_object, F.lit(NOT_AN_OBJECT)).otherwise(problems)
         .alias("_problems"),
         *[converted[name].cast(t).alias(name) for name, t in WAREHOUSE_FIELDS])
     identified = F.col("id").isNotNull() | F.col("start_date").isNotNull()
-    reason = (F.when((F.col("_problems") == "") & ~identified, F.lit("neither id nor start_date"))
-              .otherwise(F.col("_problems")))
-    out = checked.withColumn("_reason", reason)
-    out = out.withColumn("_raw", F.when(F.col("_reason") != "", F.col("body")))
-    accepted = out.where(F.col("_reason") == "").select(*FLAT_COLUMNS, "element_index")
-    rejects = (out.where(F.col("_reason") != "")
-               .select(F.lit("page").alias("source"), "page_id", "landed_at",
-                       F.lit(None).cast("date").alias("export_date"), "athlete_id",
-                       F.lit(None).cast("int").alias("line_no"),
-                       F.col("element_index").cast("int").alias("element_index"),
-                       F.col("_raw").alias("raw"), F.col("_reason").alias("reason")))
-    return accepted, rejects
+    reason = F.coalesce("page_problem", F.when((F.col("_problems") == "") & ~identified, F.lit(NO_KEY))
+                        .otherwise(F.col("_problems")))
+    return (checked.withColumn("reason", reason)
+            .select(*FLAT_COLUMNS, "element_index", "reason",
+                    F.when(F.col("reason") != "", F.col("body")).alias("raw")))
 
 
-def flatten_pages(pages: DataFrame, dedupe: bool = True, where: Column | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
+def flatten_pages(pages: DataFrame, dedupe: bool = True, where: Column | None = None,
+                  save: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed activity rows and rejects from landed pages.
 
     Returns ``(rows, rejects)``. ``rows`` has the fact columns, then ``page_id``,
     ``landed_at`` and ``element_index``; ``rejects`` has the quarantine columns
     (source ``page``). With ``dedupe``, copies of a page count once. Rows that fail
     ``where`` are dropped before copies are looked for, so they are never shuffled.
+    With ``save``, the parsed elements are written once to the shared work folder and
+    both results read them there; jobs that use both parse each page only once.
     """
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
     if not pages.isStreaming and pages.rdd.getNumPartitions() < parallelism:
         # Few large input splits (one row group can hold thousands of pages): spread
         # the pages over the cluster by id before the per-element work.
         pages = pages.repartition(parallelism, "page_id")
-    elements, page_rejects = explode_pages(pages)
-    rows, element_rejects = flatten_elements(elements)
+    parsed = flatten_elements(explode_pages(pages))
     if where is not None:
-        rows = rows.where(where)
-    rejects = page_rejects.unionByName(element_rejects)
+        parsed = parsed.where((F.col("reason") != "") | where)
+    if save:
+        parsed = settle(parsed, "parsed-pages")
+    rows = parsed.where(F.col("reason") == "").select(*FLAT_COLUMNS, "element_index")
+    rejects = (parsed.where(F.col("reason") != "")
+               .select(F.lit("page").alias("source"), "page_id", "landed_at",
+                       F.lit(None).cast("date").alias("export_date"), "athlete_id",
+                       F.lit(None).cast("int").alias("line_no"), "element_index", "raw", "reason"))
     if dedupe:
         rows = rows.dropDuplicates(["page_id", "element_index"])
         rejects = rejects.dropDuplicates(["page_id", "element_index"])

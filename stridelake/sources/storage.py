@@ -72,6 +72,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_work_root(spark)}/stridelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and return the stored table.
+
+    Cuts the lineage: later passes read the files and never repeat the work.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A table whose every state is a separate, immutable, committed folder.
 
