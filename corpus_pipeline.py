@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.llm.common import read_corpus, settle
+from stridelake.llm.common import read_corpus
 from stridelake.llm.decontamination import drop_contaminated
 from stridelake.llm.exact_dedup import drop_exact_duplicates
 from stridelake.llm.packing import pack_documents, tokenizer_file
 from stridelake.llm.quality import drop_low_quality
 from stridelake.llm.simhash_dedup import drop_near_duplicates
+from stridelake.sources.storage import settle
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

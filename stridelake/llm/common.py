@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.sources.storage import new_work_dir
 from stridelake.sources.tables import table_path
 
 #: Text handled at once inside a task; numpy temporaries are a small multiple of it.
@@ -22,16 +21,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the stored table.
-
-    Cuts the lineage: later passes read the files and never repeat the work.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` (long) and ``text`` (null as empty), whatever else the table has."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),

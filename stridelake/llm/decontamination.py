@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.common import SLICE_BYTES, id_and_text, read_corpus, settle, text_bytes, text_slices, without
+from stridelake.llm.common import SLICE_BYTES, id_and_text, read_corpus, text_bytes, text_slices, without
+from stridelake.sources.storage import settle
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridelake.llm.common import id_and_text, read_corpus, settle
+from stridelake.llm.common import id_and_text, read_corpus
+from stridelake.sources.storage import settle
 
 #: Counters in each Misra-Gries summary. It bounds the broadcast, and every digest that
 #: holds more than 2/COUNTERS of all rows is found.

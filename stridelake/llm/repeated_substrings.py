@@ -25,7 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.common import id_and_text, read_corpus, settle, text_bytes, text_slices
+from stridelake.llm.common import id_and_text, read_corpus, text_bytes, text_slices
+from stridelake.sources.storage import settle
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 8

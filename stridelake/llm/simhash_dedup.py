@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.common import id_and_text, read_corpus, settle, without
+from stridelake.llm.common import id_and_text, read_corpus, without
 from stridelake.llm.components import connected_components, local_roots
+from stridelake.sources.storage import settle
 
 SHINGLE_WORDS = 3
 RADIUS = 2
