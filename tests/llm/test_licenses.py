@@ -38,6 +38,33 @@ def test_changed_repeated_and_missing_notices():
         "CC-BY-NC-4.0", "CC-BY-4.0"]
 
 
+def test_kindred_licenses_keep_their_own_names(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cases = [(gnu.format("General Public License", "2"), "GPL-2.0"), (gnu.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+             (gnu.format("Affero General Public License", "3"), "AGPL-3.0"), (gnu.format("General Public License", "3"), "GPL-3.0"),
+             ("Licensed under the BSD License", "BSD"), ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+             ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"), ("Released under the ISC License.", "ISC"),
+             ("Licensed under CC BY 9.0.", None), ("Licensed under the Foo License.", None),
+             (gnu.format("General Public License", "7"), None)]
+    found = op.find_notices(frame(spark, [(i, prose(i, 50) + " " + text) for i, (text, _) in enumerate(cases)])).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, want) for i, (_, want) in enumerate(cases) if want}
+    assert len(found) == sum(want is not None for _, want in cases)
+
+
+def test_whole_license_texts_are_one_notice_each(spark):
+    texts = op.full_texts()
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "Apache-2.0", "MIT", "ISC", "CC0-1.0", "Unlicense"} <= set(texts)
+    rows = []
+    for i, text in enumerate(t for some in texts.values() for t in some):
+        words = text.split(" ")
+        words[len(words) // 2] = "changed"
+        rows.append((i, prose(i, 300) + "\n" + " ".join(words) + "\n" + prose(i + 1, 300)))
+    found = op.find_notices(frame(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+    assert all(r.coverage > 0.95 for r in found)
+
+
 def test_odd_rows_have_no_notice(spark):
     assert op.find_notices(frame(spark, odd_rows())).count() == 0
     assert op.find_notices(frame(spark, [])).count() == 0
