@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.columns import week_start
-from stridelake.schemas import WAREHOUSE_COLUMNS
+from stridelake.schemas import REPORT_SCHEMA, WAREHOUSE_COLUMNS
 
 # Two-sided z threshold at the 90% level.
 Z_THRESHOLD_90 = 1.645
@@ -163,6 +163,9 @@ def report_row(spark: SparkSession, check_name: str, left: Column, right: Column
     return row.withColumn("passed", passed).withColumn("message", message)
 
 
+# A check that always fails: at severity ``halt`` it holds a batch back until someone starts
+# the load again with ``warn``.
+RELEASE_CHECK = {"batch_released": ("SELECT 0", "SELECT 1", "equals")}
 DEFAULT_CHECKS = ("duplicate_check", "activity_count_zscore", "kudos_avg_zscore")
 
 
@@ -193,6 +196,20 @@ def validate_staged_batch(spark: SparkSession, history: DataFrame, staged: DataF
     return out
 
 
+def custom_checks(spark: SparkSession, checks: Mapping[str, tuple],
+                  severities: Mapping[str, str] | None = None) -> DataFrame:
+    """Report rows for user-written checks, given by name as (left query, right query, comparator).
+
+    The queries and comparators are those of :func:`compare_scalars`; severities default to
+    ``warn``. No checks give no rows.
+    """
+    rows = spark.createDataFrame([], REPORT_SCHEMA)
+    for name, (left, right, comparator) in checks.items():
+        rows = rows.unionByName(compare_scalars(spark, left, right, comparator, name,
+                                                (severities or {}).get(name, "warn")))
+    return rows
+
+
 def severity_gate(report: DataFrame) -> DataFrame:
     """One row: number of failed checks, and whether a failed ``halt`` check stops the merge."""
     failed = ~F.col("passed")

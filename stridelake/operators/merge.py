@@ -32,6 +32,17 @@ def upsert(target: DataFrame, staged: DataFrame, key: str = "id") -> DataFrame:
     return append_batch(delete_matching_keys(target, staged, key), staged)
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the bag of rows ``before`` into ``after``: those rows with ``change`` in front.
+
+    A row held n times before and m times after appears |n - m| times, as ``removed`` or
+    ``added``. NULL equals NULL and NaN equals NaN.
+    """
+    after = after.select(*before.columns)
+    return (before.exceptAll(after).select(F.lit("removed").alias("change"), "*")
+            .unionByName(after.exceptAll(before).select(F.lit("added").alias("change"), "*")))
+
+
 def rank_copies(rows: DataFrame, order: list, key: str = "id") -> DataFrame:
     """``rows`` with ``_rank``: 1 for the first row of each key by ``order``, then 2 and so on.
 

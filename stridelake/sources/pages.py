@@ -224,3 +224,22 @@ def read_page_files(spark, landing_dir: str) -> DataFrame:
         F.col("athlete_id").cast("bigint").alias("athlete_id"),
         F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified).alias("landed_at"),
         F.col("value").alias("body"))
+
+
+def page_file_stream(spark, landing_dir: str) -> DataFrame:
+    """Raw page files as a stream of page rows ``(page_id, athlete_id, landed_at, body)``.
+
+    Each file holds one page body exactly as the API returned it. Its place tells the rest:
+    ``.../athlete_id=<id>/<yyyyMMddHHmmss.SSSSSS>-<page_id>.json``, with the landing time in UTC.
+    Files in other places are read as pages without id.
+    """
+    raw = (spark.readStream.schema("value string").option("wholetext", "true")
+           .option("recursiveFileLookup", "true").text(landing_dir))
+    path = F.col("_metadata.file_path")
+
+    def part(n: int) -> Column:
+        return F.regexp_extract(path, r"athlete_id=(\d+)/(\d{14}\.\d{6})-(\d+)\.json$", n)
+
+    return raw.select(part(3).try_cast("long").alias("page_id"), part(1).try_cast("long").alias("athlete_id"),
+                      F.try_to_timestamp(part(2), F.lit("yyyyMMddHHmmss.SSSSSS")).cast("timestamp_ntz").alias("landed_at"),
+                      F.col("value").alias("body"))

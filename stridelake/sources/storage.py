@@ -102,7 +102,8 @@ class VersionedTable:
         self.partition_by = list(partition_by or [])
 
     # -- listing -----------------------------------------------------------------
-    def _committed(self) -> list[tuple[int, str | None, str]]:
+    def committed(self) -> list[tuple[int, str | None, str]]:
+        """(number, tag, folder) of every committed version, oldest first."""
         out = []
         for name in list_dir(self.spark, self.root):
             m = _VERSION.match(name)
@@ -115,14 +116,14 @@ class VersionedTable:
         return max(numbers, default=0) + 1
 
     def latest_path(self) -> str | None:
-        committed = self._committed()
+        committed = self.committed()
         if committed:
             return committed[-1][2]
         return self.base
 
     def tagged_path(self, tag: str) -> str | None:
         """Path of the newest committed version carrying ``tag``, if any."""
-        hits = [p for _, t, p in self._committed() if t == tag]
+        hits = [p for _, t, p in self.committed() if t == tag]
         return hits[-1] if hits else None
 
     def has_data(self) -> bool:
@@ -190,14 +191,16 @@ class AppendOnlyTable:
                 if n == f"part-{tag}" or n.startswith(f"part-{tag}.try")]
 
     def _committed(self, tag: str) -> list[str]:
-        return [p for p in self._attempts(tag) if path_exists(self.spark, f"{p}/_SUCCESS")][:1]
+        return [p for p in self._attempts(tag) if p in self.parts()][:1]
 
     def has(self, tag: str) -> bool:
         return bool(self._committed(tag))
 
     def parts(self) -> list[str]:
-        return [f"{self.root}/{n}" for n in sorted(list_dir(self.spark, self.root))
-                if n.startswith("part-") and path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
+        names = list_dir(self.spark, self.root)
+        return [f"{self.root}/{n}" for n in sorted(names)
+                if n.startswith("part-") and f"withdrawn-{n}" not in names
+                and path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -220,3 +223,10 @@ class AppendOnlyTable:
         (df.select(*[f.name for f in self.schema.fields]).write.format(self.fmt)
          .mode("errorifexists").save(path))
         return True
+
+    def withdraw(self, tag: str) -> None:
+        """Hide the part of ``tag`` from readers; its files stay."""
+        for path in self._committed(tag):
+            part = path.rsplit("/", 1)[1]
+            fs, marker = _jvm_path(self.spark, f"{self.root}/withdrawn-{part}")
+            fs.mkdirs(marker)
