@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ COUNTED_AT_ONCE = 300_000
 TOP_TERMS = 200
 #: Shares are whole numbers of this many parts.
 PARTS = 1_000_000_000
-#: Sources compared at once; a table of this size squared is held per pair of tiles.
-TILE = 512
+#: Shares, and sums of them, held at once while sources are compared.
+SHARES_AT_ONCE = 1 << 20
 
 # A to Z in lower case; other letters and all bytes of non-ASCII characters as they are.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -46,12 +48,11 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
-def _map_key(lang: bytes, term: bytes) -> int:
-    return zlib.crc32(term, zlib.crc32(lang + b" ")) >> (32 - MAP_BITS)
-
-
-def _has(bitmap: np.ndarray, key: int) -> bool:
-    return bool(int(bitmap[key >> 5]) >> (key & 31) & 1)
+def _passed(bitmap: np.ndarray, lang: bytes, terms: Iterable[bytes], count: int) -> np.ndarray:
+    """Whether the bitmap holds each of ``count`` prefixes or terms of a language."""
+    seed = zlib.crc32(lang + b" ")
+    keys = np.fromiter(map(zlib.crc32, terms, repeat(seed)), np.uint32, count) >> np.uint32(32 - MAP_BITS)
+    return (bitmap[keys >> np.uint32(5)] >> (keys & np.uint32(31)) & np.uint32(1)).astype(bool)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes, list[bytes]]]:
@@ -69,11 +70,13 @@ def _count_prefixes(length: int, before: int, bitmap: np.ndarray) -> Callable:
 
         def emit() -> Iterator[pa.RecordBatch]:
             for lang, counts in found.items():
-                kept = [(p, n) for p, n in counts.items()
-                        if not before or _has(bitmap, _map_key(lang, p[:before]))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(kept), pa.binary()), pa.array([p for p, _ in kept], pa.binary()),
-                     pa.array([n for _, n in kept], pa.int64())], names=["lang", "prefix", "documents"])
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(lang, pa.binary()), len(counts)), pa.array(counts.keys(), pa.binary()),
+                     pa.array(counts.values(), pa.int64())], names=["lang", "prefix", "documents"])
+                if before:
+                    parents = (p[:before] for p in counts)
+                    rows = rows.filter(pa.array(_passed(bitmap, lang, parents, len(counts))))
+                yield rows
             found.clear()
 
         for lang, _, terms in _documents(batches):
@@ -92,12 +95,13 @@ def _count_terms(bitmap: np.ndarray) -> Callable:
 
         def emit() -> Iterator[pa.RecordBatch]:
             for (lang, source), (documents, occurrences) in found.items():
-                kept = [t for t in documents if _has(bitmap, _map_key(lang, t))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(kept), pa.binary()), pa.array([source] * len(kept), pa.binary()),
-                     pa.array(kept, pa.binary()), pa.array([documents[t] for t in kept], pa.int64()),
-                     pa.array([occurrences[t] for t in kept], pa.int64())],
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(lang, pa.binary()), len(documents)),
+                     pa.repeat(pa.scalar(source, pa.binary()), len(documents)),
+                     pa.array(documents.keys(), pa.binary()), pa.array(documents.values(), pa.int64()),
+                     pa.array(map(occurrences.__getitem__, documents), pa.int64())],
                     names=["lang", "source", "term", "documents", "n"])
+                yield rows.filter(pa.array(_passed(bitmap, lang, documents, len(documents))))
             found.clear()
 
         for lang, source, terms in _documents(batches):
@@ -145,28 +149,31 @@ def _excess(p: Column, q: Column) -> Column:
 
 
 def _compare_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums over terms of the excess of every source over every other, per pair of tiles."""
-    sums: dict[tuple[str, int, int], np.ndarray] = {}
+    """Sums over terms of the excess of source number a of a language over each source b."""
+    sums: dict[tuple[str, int], np.ndarray] = {}
 
     def emit() -> Iterator[pa.RecordBatch]:
-        for (lang, a, b), table in sums.items():
-            i, j = np.indices(table.shape).reshape(2, -1)
+        for (lang, a), values in sums.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * i.size, pa.string()), pa.array(i + a, pa.int32()), pa.array(j + b, pa.int32()),
-                 pa.array(table.ravel(), pa.int64())], names=["lang", "a", "b", "value"])
+                [pa.repeat(lang, len(values)), pa.repeat(pa.scalar(a, pa.int32()), len(values)),
+                 pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], names=["lang", "a", "b", "value"])
         sums.clear()
 
     for batch in batches:
-        lang, base, seen = (batch.column(i).to_pylist() for i in range(3))
-        for i, name in enumerate(lang):
-            shares = np.array(base[i], np.int64)
-            shares[[s["no"] for s in seen[i]]] = [s["p"] for s in seen[i]]
-            for a in range(0, len(shares), TILE):
-                for b in range(0, len(shares), TILE):
-                    p, q = shares[a:a + TILE, None], shares[None, b:b + TILE]
-                    table = sums.setdefault((name, a, b), np.zeros((p.size, q.size), np.int64))
-                    table += (p - q) ** 2 // q
-                    if len(sums) > 64:
+        for lang in pc.unique(batch.column("lang")).to_pylist():
+            rows = batch.filter(pc.equal(batch.column("lang"), lang))
+            base = np.array(rows.column("base")[0].as_py(), np.int64)
+            step = max(1, SHARES_AT_ONCE // len(base))
+            for start in range(0, rows.num_rows, step):
+                seen = rows.column("seen").slice(start, step)
+                shares = np.tile(base, (len(seen), 1))
+                row = np.repeat(np.arange(len(seen)), pc.list_value_length(seen).to_numpy())
+                no, p = pc.list_flatten(seen).flatten()
+                shares[row, no.to_numpy()] = p.to_numpy()
+                for a in range(len(base)):
+                    value = ((shares[:, a, None] - shares) ** 2 // shares).sum(axis=0)
+                    sums[lang, a] = sums.get((lang, a), 0) + value
+                    if len(sums) * len(base) > SHARES_AT_ONCE:
                         yield from emit()
     yield from emit()
 

@@ -60,10 +60,10 @@ def test_equals_the_definition_on_odd_rows(spark):
     assert result(docs, least=2, top=3) == restated(rows, 2, 3)
 
 
-def test_partial_counts_and_tiles_add_up(spark, monkeypatch):
+def test_partial_counts_and_blocks_add_up(spark, monkeypatch):
     rows = [("en", f"s{i % 7}", prose(i % 11, 60)) for i in range(80)]
     monkeypatch.setattr(sd, "COUNTED_AT_ONCE", 50)
-    monkeypatch.setattr(sd, "TILE", 3)
+    monkeypatch.setattr(sd, "SHARES_AT_ONCE", 20)
     docs = spark.createDataFrame(rows, "lang string, source string, text string")
     assert result(docs) == restated(rows)
 
