@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VERSION = re.compile(r"^v=(\d{8})(?:-(.+))?$")
 
 
@@ -75,11 +76,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh work folder and return the stored table.
 
-    Cuts the lineage: later passes read the files and never repeat the work.
+    Cuts the lineage: later passes read the files and never repeat the work. So the shuffle
+    files of the write are removed as soon as it is done.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class VersionedTable:
