@@ -8,7 +8,6 @@ second codeword is almost as near.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -23,12 +22,13 @@ from stridelake.llm.common import id_and_text, id_bucket, read_corpus, text_byte
 #: Texts that the classifiers are fitted on, shared evenly between the languages.
 SAMPLE_ROWS = 2000
 FEATURES = 4096
+#: Texts whose features are held at once.
+ROWS_AT_ONCE = 1000
 RIDGE = 0.3
 #: Sharpness of the score, and the lead below which a text is ambiguous.
 SHARPNESS = 6.0
 CLEAR_LEAD = 0.2
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 #: ASCII letters in lower case and all bytes beyond ASCII count; the rest is a space.
 _FOLD = np.full(256, 32, np.uint32)
@@ -79,7 +79,7 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, limit=1 << 20):
+    for batch in text_slices(batches, limit=1 << 20, rows=ROWS_AT_ONCE):
         rows = [r.tobytes() for r in ngram_features(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["lang", "features"])
 
@@ -133,9 +133,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in text_slices(batches, limit=1 << 20):
+        for batch in text_slices(batches, limit=1 << 20, rows=ROWS_AT_ONCE):
             best, score, lead = decode(model, ngram_features(batch.column(1)))
-            letters = np.array([bool(_LETTER.search(t)) for t in batch.column(1).to_pylist()], bool)
+            letters = np.array([any(map(str.isalpha, t)) for t in batch.column(1).to_pylist()], bool)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
                  pa.array(np.where(letters, score, 0.0)), pa.array(letters & (lead < CLEAR_LEAD))],

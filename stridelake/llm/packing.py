@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stridelake.llm.common import id_and_text, read_corpus, text_slices
 from stridelake.sources.storage import settle
@@ -39,6 +41,10 @@ GROUPS = 60
 #: The usual split of text before byte-pair merging in byte-level vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in a row that the fast encoder isn't given.
+LONG_BLANK = 200_000
+_LONG_BLANK = re.compile(r"\s{%d}" % LONG_BLANK)
+
 
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabulary files."""
@@ -47,24 +53,37 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Ranks and special tokens of a byte-level BPE file whose ids follow its merges."""
+def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int], str]:
+    """Ranks, special tokens and the text of a byte-level BPE file whose ids follow its merges."""
     with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
+        text = f.read()
+    spec = json.loads(text)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     letters = _byte_letters()
     return {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
-            if token not in special}, special
+            if token not in special}, special, text
+
 
+def encoder(vocabulary: tuple[dict[bytes, int], dict[str, int], str]):
+    """A function from text to token ids.
 
-def encoder(vocabulary: tuple[dict[bytes, int], dict[str, int]]):
-    """A function from text to token ids."""
-    ranks, special = vocabulary
+    The fast encoder can't split white space in very long runs, so texts that hold some go
+    through the slower tokenizer, which gives the same ids.
+    """
+    ranks, special, file_text = vocabulary
     encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-    if not special:
-        return encoding.encode_ordinary
-    return lambda text: (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
-                         else encoding.encode_ordinary(text))
+    slower: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANK and _LONG_BLANK.search(text):
+            if not slower:
+                slower.append(Tokenizer.from_str(file_text))
+            return slower[0].encode(text, add_special_tokens=False).ids
+        if any(s in text for s in special):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,

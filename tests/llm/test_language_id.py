@@ -55,3 +55,11 @@ def test_odd_rows(spark):
     empty = op.train_language_model(frame(spark, []))
     assert op.identify_languages(frame(spark, [(1, "abc")]), empty).first().lang_pred == "und"
     assert op.identify_languages(frame(spark, []), model).count() == 0
+
+
+def test_texts_of_signs_have_no_language(spark):
+    texts = ["² ½ ①", "１２", "_", "42", "ª", "² a"] + [""] * 3000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    model = op.LanguageModel(["en"], op.codewords(1), np.zeros((op.FEATURES + 1, 1)))
+    found = {r.doc_id: r.lang_pred for r in op.identify_languages(docs, model).collect()}
+    assert [i for i in found if found[i] == "en"] == [4, 5] and len(found) == len(texts)

@@ -32,6 +32,14 @@ def test_plan_comes_near_the_lower_bound():
     assert sum(run for run, _ in op.packing_plan(histogram)) < 1.01 * total / 1024 + 1
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \u2003"])
+def test_long_runs_of_white_space(blank):
+    path = op.tokenizer_file()
+    encode = op.encoder(op.load_vocabulary(path))
+    for text in ("one" + blank * 1_500_000 + "two", blank * (op.LONG_BLANK // len(blank) - 1) + "x"):
+        assert encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_ids_equal_the_tokenizer(spark):
     path = op.tokenizer_file()
     plain = Tokenizer.from_file(path)
