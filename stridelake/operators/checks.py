@@ -344,3 +344,21 @@ def field_gaps(activities: DataFrame, staged: DataFrame) -> DataFrame:
     of missing values shows the loss. Shares are NULL when there are no rows.
     """
     return _missing_by_field(staged, "staged").join(_missing_by_field(activities, "fact"), "field")
+
+
+def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """The rows that break any rule, with the names of all they break in ``broken_rules``.
+
+    A rule is a SQL condition over the columns of one row. It is broken where it is
+    false; where it comes out as NULL it is not.
+    """
+    broken = F.array(*[F.when(~F.expr(condition), F.lit(name)) for name, condition in rules.items()])
+    return rows.withColumn("broken_rules", F.array_compact(broken)).where(F.size("broken_rules") > 0)
+
+
+def broken_rule_counts(broken: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """(rule, broken_rows) for every rule, those that no row breaks included."""
+    counts = [F.count_if(F.array_contains("broken_rules", name)).alias(f"n{i}") for i, name in enumerate(rules)]
+    pairs = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"n{i}").alias("broken_rows"))
+                      for i, name in enumerate(rules)])
+    return broken.agg(*counts).select(F.inline(pairs))

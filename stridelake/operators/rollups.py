@@ -216,3 +216,33 @@ def approx_kudos_quantiles_by_workout(activities: DataFrame, accuracy: int = 100
                     F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"),
                     F.col("_q")[2].cast("int").alias("p99")))
+
+
+def double_recorded_time(activities: DataFrame) -> DataFrame:
+    """Summed activity time per athlete beside the time that at least one activity covers.
+
+    A row adds what lies beyond the latest end before it. That end is looked up in two
+    steps, over the months of an athlete and inside each month, so an athlete with very many
+    rows is spread over several tasks. Rows without a start or a positive length cover nothing.
+    """
+    start = (F.unix_date(F.to_date("start_date")) * 86400 + F.hour("start_date") * 3600
+             + F.minute("start_date") * 60 + F.expr("extract(SECOND FROM start_date)")).cast("double")
+    length = F.when(~F.isnan("elapsed_time") & (F.col("elapsed_time") > 0) & F.col("start_date").isNotNull(),
+                    F.col("elapsed_time"))
+    spans = (activities.select("athlete_id", month_start("start_date").alias("month"), start.alias("start"),
+                               length.alias("length"))
+             .withColumn("end", F.col("start") + F.col("length")))
+    months = Window.partitionBy("athlete_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (spans.where("length IS NOT NULL").groupBy("athlete_id", "month").agg(F.max("end").alias("end"))
+               .select(F.col("athlete_id").alias("_athlete"), F.col("month").alias("_month"),
+                       F.max("end").over(months).alias("end_before_month")))
+    rows = (Window.partitionBy("athlete_id", "month").orderBy("start", "end")
+            .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.greatest("end_before_month", F.max("end").over(rows))
+    added = (F.when(before.isNull() | (before <= F.col("start")), F.col("length"))
+             .when(before >= F.col("end"), 0.0)
+             .otherwise(F.least(F.col("length"), F.col("end") - before)))
+    joined = spans.join(earlier, F.col("athlete_id").eqNullSafe(F.col("_athlete")) & (F.col("month") == F.col("_month")), "left")
+    return (joined.select("athlete_id", "length", added.alias("added")).groupBy("athlete_id")
+            .agg(F.coalesce(F.sum("length"), F.lit(0.0)).alias("recorded_seconds"),
+                 F.coalesce(F.sum("added"), F.lit(0.0)).alias("covered_seconds")))

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import checks
 from stridelake.operators.audit import reconcile_exports
 from stridelake.schemas import REPORT_SCHEMA
-from stridelake.sources.exports import load_staging, parse_export_records
-from stridelake.sources.storage import AppendOnlyTable, new_work_dir
+from stridelake.sources.exports import latest_export_date, load_staging, parse_export_records
+from stridelake.sources.storage import AppendOnlyTable, VersionedTable, new_work_dir
 from stridelake.sources.tables import read_activities, read_export_rows
 
 
+# Conditions that every staged row should meet, over its columns and its export date.
+STAGED_ROW_RULES = {
+    "has_id": "id IS NOT NULL",
+    "has_country": "location_country IS NOT NULL",
+    "started_this_week": "start_date >= export_date - 7 AND start_date < export_date",
+    "speeds_fit": "average_speed <= max_speed",
+}
+
+
 def staged_batch(spark: SparkSession, data_dir: str, export_date=None) -> DataFrame:
     """The staged batch: the newest (or given) export date's accepted records."""
     staged, _ = load_staging(read_export_rows(spark, data_dir), export_date)
@@ -84,6 +95,22 @@ def staged_field_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.field_gaps(read_activities(spark, data_dir), staged_batch(spark, data_dir))
 
 
+def check_staged_rows(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = STAGED_ROW_RULES,
+                      work_root: str | None = None) -> DataFrame:
+    """Staged rows that break any of the rules, with the names of those rules.
+
+    They are written to ``broken_rows`` below ``work_root`` (default: a fresh work folder), and
+    the number of broken rows of every rule to ``broken_rule_counts``.
+    """
+    root = work_root or new_work_dir(spark, "staged-rules")
+    export_date = latest_export_date(read_export_rows(spark, data_dir))
+    rows = staged_batch(spark, data_dir).withColumn("export_date", export_date)
+    table = VersionedTable(spark, f"{root}/broken_rows")
+    broken = table.read_path(table.write(checks.broken_rules(rows, rules).drop("export_date")))
+    VersionedTable(spark, f"{root}/broken_rule_counts").write(checks.broken_rule_counts(broken, rules))
+    return broken
+
+
 def compare_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """A custom check written as two SQL queries: the staged batch must not be larger
     than the fact table it is merged into."""

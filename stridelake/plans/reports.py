@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,22 @@ SELECT activity_year, type, total_kudos,
 FROM yearly
 """
 
+# Models that read one another: each month's kudos beside those of its year.
+KUDOS_SHARE_MODELS = {
+    "kudos_share": """
+SELECT m.activity_year, m.activity_month, m.total_kudos, y.year_kudos
+FROM monthly_kudos m JOIN yearly_kudos y ON m.activity_year = y.activity_year
+""",
+    "yearly_kudos": """
+SELECT activity_year, SUM(total_kudos) AS year_kudos FROM monthly_kudos GROUP BY activity_year
+""",
+    "monthly_kudos": """
+SELECT EXTRACT(YEAR FROM start_date) AS activity_year, EXTRACT(MONTH FROM start_date) AS activity_month,
+       SUM(kudos_count) AS total_kudos
+FROM activities GROUP BY 1, 2
+""",
+}
+
 
 def monthly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly running totals: miles, hours, elevation and company."""
@@ -124,13 +143,74 @@ def build_monthly_summary(spark: SparkSession, data_dir: str, work_root: str | N
     return materialize_model(spark, model, f"{root}/activity_summary_monthly").orderBy("activity_month")
 
 
+def _model_text(spark: SparkSession, model: str) -> str:
+    """A model's query, which may be given as the path of a ``.sql`` file."""
+    return spark.read.text(model, wholetext=True).first()[0] if model.endswith(".sql") else model
+
+
+def _build_order(session: SparkSession, models: Mapping[str, str]) -> list[str]:
+    """The models, each after those it reads, as Spark resolves their names.
+
+    A model not placed yet is a view with one marked column. Who reads it has to wait.
+    """
+    waiting, order, reason = dict(models), [], None
+    for name in waiting:
+        session.sql(f"SELECT 1 AS _waiting_model_{name}").createOrReplaceTempView(name)
+    while waiting:
+        placed = []
+        for name, text in waiting.items():
+            try:
+                model = session.sql(text)
+            except AnalysisException as error:
+                reason = error
+                continue
+            if "_waiting_model_" not in model._jdf.queryExecution().analyzed().toString():
+                model.createOrReplaceTempView(name)
+                placed.append(name)
+        if not placed:
+            raise ValueError("models that read each other in a circle, or a table nobody provides: "
+                             + ", ".join(waiting)) from reason
+        order += placed
+        waiting = {name: text for name, text in waiting.items() if name not in placed}
+    return order
+
+
+def build_models(spark: SparkSession, data_dir: str, models: Mapping[str, str], work_root: str) -> dict[str, DataFrame]:
+    """Replace the table of every model below ``work_root``; returns them by name.
+
+    Models are queries (or paths of ``.sql`` files) over ``activities`` and each other, in any
+    order. Each is computed once and read from its new table by the others. Nothing is
+    written unless all of them can be built.
+    """
+    models = {name: _model_text(spark, model) for name, model in models.items()}
+    session = spark.newSession()
+    read_activities(session, data_dir).createOrReplaceTempView("activities")
+    order = _build_order(session, models)
+    built = {}
+    for name in order:
+        table = VersionedTable(session, f"{work_root}/{name}")
+        path = table.write(session.sql(models[name]))
+        table.read_path(path).createOrReplaceTempView(name)
+        built[name] = VersionedTable(spark, f"{work_root}/{name}").read_path(path)
+    return built
+
+
+def build_dependent_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's kudos beside its year's, from three models that read one another."""
+    return build_models(spark, data_dir, KUDOS_SHARE_MODELS, new_work_dir(spark, "models"))["kudos_share"]
+
+
+def double_recorded_time_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far an athlete's summed hours overstate the time spent, as activities overlap."""
+    return rollups.double_recorded_time(read_activities(spark, data_dir))
+
+
 def build_sql_model(spark: SparkSession, data_dir: str, table: str, model: str, work_root: str) -> DataFrame:
     """Replace ``table`` below ``work_root`` with the result of a query over ``activities``.
 
     ``model`` is the query, or the path of a ``.sql`` file that holds it.
     """
-    if model.endswith(".sql"):
-        model = spark.read.text(model, wholetext=True).first()[0]
+    model = _model_text(spark, model)
     # A session of its own keeps the view from hiding one of the caller's.
     session = spark.newSession()
     read_activities(session, data_dir).createOrReplaceTempView("activities")
@@ -299,7 +379,31 @@ FROM activities GROUP BY ALL
 KUDOS_BY_TIME_AND_PLACE_SQL = _DASHBOARD_SQL.format(by="")
 KUDOS_BY_TIME_AND_PLACE_BY_ATHLETE_SQL = _DASHBOARD_SQL.format(by="athlete_id, ")
 
+KUDOS_SHARE_SQL = """
+WITH monthly AS (SELECT CAST(year(start_date) AS INTEGER) AS activity_year, CAST(month(start_date) AS INTEGER) AS activity_month,
+                        CAST(sum(kudos_count) AS BIGINT) AS total_kudos FROM activities GROUP BY 1, 2)
+SELECT *, CAST(sum(total_kudos) OVER (PARTITION BY activity_year) AS BIGINT) AS year_kudos
+FROM monthly WHERE activity_year IS NOT NULL
+"""
+
+DOUBLE_RECORDED_TIME_SQL = """
+WITH spans AS (SELECT athlete_id, epoch(start_date) AS s, elapsed_time AS n FROM activities
+               WHERE elapsed_time > 0 AND NOT isnan(elapsed_time) AND start_date IS NOT NULL),
+edges AS (SELECT athlete_id, s AS edge, 1 AS step FROM spans UNION ALL SELECT athlete_id, s + n, -1 FROM spans),
+stretches AS (SELECT athlete_id, lead(edge) OVER (PARTITION BY athlete_id ORDER BY edge, step DESC) - edge AS n,
+                     sum(step) OVER (PARTITION BY athlete_id ORDER BY edge, step DESC ROWS UNBOUNDED PRECEDING) AS running
+              FROM edges),
+covered AS (SELECT athlete_id, sum(n) AS n FROM stretches WHERE running > 0 GROUP BY 1),
+recorded AS (SELECT athlete_id, sum(n) AS n FROM spans GROUP BY 1)
+SELECT a.athlete_id, coalesce(r.n, 0.0) AS recorded_seconds, coalesce(c.n, 0.0) AS covered_seconds
+FROM (SELECT DISTINCT athlete_id FROM activities) a
+LEFT JOIN recorded r ON a.athlete_id IS NOT DISTINCT FROM r.athlete_id
+LEFT JOIN covered c ON a.athlete_id IS NOT DISTINCT FROM c.athlete_id
+"""
+
 REFERENCE_SQL = {
+    "build_dependent_models": KUDOS_SHARE_SQL,
+    "double_recorded_time_by_athlete": DOUBLE_RECORDED_TIME_SQL,
     "monthly_statistics": MONTHLY_STATISTICS_SQL,
     "yearly_statistics": YEARLY_STATISTICS_SQL,
     "yearly_statistics_by_athlete": YEARLY_STATISTICS_BY_ATHLETE_SQL,
