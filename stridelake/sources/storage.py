@@ -4,8 +4,8 @@ Plain Parquet has no MERGE or DELETE, and overwriting a table that a query is
 reading destroys its input. So every write here goes to a folder that did not
 exist before, and a version counts as committed once Spark has written its
 ``_SUCCESS`` marker. Readers take the newest committed version, so they see either
-the old table or the new one, never a mix. Nothing is ever deleted: a half-written
-version is skipped by readers and a later write takes the next number.
+the old table or the new one, never a mix. No version is deleted by a write: a half-written
+one is skipped by readers and a later write takes the next number.
 
 Versions are named ``v=<zero-padded number>`` or, when a writer must be idempotent
 across retries (a rerun of the same weekly run, a replayed stream batch),
@@ -49,6 +49,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the caller wrote itself in this run."""
+    fs, jpath = _jvm_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -222,6 +228,10 @@ class AppendOnlyTable:
     def read_tag(self, tag: str) -> DataFrame:
         return self._read(self._committed(tag))
 
+    def read_parts(self) -> DataFrame:
+        """What was appended, without the base."""
+        return self._read(self.parts())
+
     def append(self, df: DataFrame, tag: str) -> bool:
         """Commit ``df`` as the part for ``tag`` unless that part exists; True if written."""
         if self.has(tag):
