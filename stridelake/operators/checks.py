@@ -95,9 +95,9 @@ def zscore(value: Column, mean: Column, std: Column) -> Column:
     return F.abs(F.try_divide(value - mean, std))
 
 
-def _anomaly_check(history: DataFrame, staged: DataFrame, value: str, mean: str, std: str,
+def _anomaly_check(weekly: DataFrame, staged: DataFrame, value: str, mean: str, std: str,
                    threshold: float, comparator: str) -> DataFrame:
-    baseline = weekly_baseline(weekly_metrics(history))
+    baseline = weekly_baseline(weekly)
     base = baseline.select(F.struct(mean, std).alias("b")).scalar()
     out = batch_metrics(staged).select(
         F.col(value), base[mean].alias(mean), base[std].alias(std))
@@ -109,17 +109,23 @@ def _anomaly_check(history: DataFrame, staged: DataFrame, value: str, mean: str,
 
 def activity_count_zscore(history: DataFrame, staged: DataFrame,
                           threshold: float = Z_THRESHOLD_90,
-                          comparator: str = "less_equals") -> DataFrame:
-    """Is the batch's row count usual against the weekly counts of the history?"""
-    return _anomaly_check(history, staged, "staging_table_count", "avg_activities_per_week",
+                          comparator: str = "less_equals", weekly: DataFrame | None = None) -> DataFrame:
+    """Is the batch's row count usual against the weekly counts of the history?
+
+    ``weekly`` gives the history's weekly metrics where they are at hand.
+    """
+    return _anomaly_check(weekly_metrics(history) if weekly is None else weekly, staged, "staging_table_count", "avg_activities_per_week",
                           "std_activities_per_week", threshold, comparator)
 
 
 def kudos_avg_zscore(history: DataFrame, staged: DataFrame,
                      threshold: float = Z_THRESHOLD_90,
-                     comparator: str = "less_equals") -> DataFrame:
-    """Is the batch's mean kudos usual against the weekly kudos means of the history?"""
-    return _anomaly_check(history, staged, "staging_avg_kudos", "avg_weekly_kudos",
+                     comparator: str = "less_equals", weekly: DataFrame | None = None) -> DataFrame:
+    """Is the batch's mean kudos usual against the weekly kudos means of the history?
+
+    ``weekly`` gives the history's weekly metrics where they are at hand.
+    """
+    return _anomaly_check(weekly_metrics(history) if weekly is None else weekly, staged, "staging_avg_kudos", "avg_weekly_kudos",
                           "std_weekly_kudos", threshold, comparator)
 
 
@@ -172,17 +178,18 @@ DEFAULT_CHECKS = ("duplicate_check", "activity_count_zscore", "kudos_avg_zscore"
 def validate_staged_batch(spark: SparkSession, history: DataFrame, staged: DataFrame,
                           severities: Mapping[str, str] | None = None,
                           threshold: float = Z_THRESHOLD_90,
-                          zscore_comparator: str = "less_equals") -> DataFrame:
+                          zscore_comparator: str = "less_equals", weekly: DataFrame | None = None) -> DataFrame:
     """The three default checks as a validation report, one row per check.
 
-    ``history`` is the fact table before the merge. The duplicate check reads the
-    fact table; the anomaly checks score the staged batch against it.
+    ``history`` is the fact table before the merge. The duplicate check reads its ids; the
+    anomaly checks score the staged batch against its weekly metrics. Give those as ``weekly``
+    where they are saved, and nothing else of the fact table is read.
     """
     sev = {name: "warn" for name in DEFAULT_CHECKS}
     sev.update(severities or {})
     dup = duplicate_check(history).select("duplicate_key_count").scalar()
-    count_z = activity_count_zscore(history, staged, threshold).select("two_sized_zscore").scalar()
-    kudos_z = kudos_avg_zscore(history, staged, threshold).select("two_sized_zscore").scalar()
+    count_z = activity_count_zscore(history, staged, threshold, weekly=weekly).select("two_sized_zscore").scalar()
+    kudos_z = kudos_avg_zscore(history, staged, threshold, weekly=weekly).select("two_sized_zscore").scalar()
     rows = [
         report_row(spark, "duplicate_check", dup, F.lit(0), "equals", sev["duplicate_check"]),
         report_row(spark, "activity_count_zscore", count_z, F.lit(threshold), zscore_comparator,

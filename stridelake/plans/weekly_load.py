@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from stridelake.functions.columns import timestamp_literal
 from stridelake.operators.checks import custom_checks, severity_gate, validate_staged_batch
 from stridelake.operators.merge import changed_rows
-from stridelake.operators.running_sums import MONTHLY, monthly_summary_of
+from stridelake.operators.running_sums import MONTHLY, WEEKLY, monthly_summary_of, weekly_metrics_of
 from stridelake.schemas import FACT_COLUMNS, FACT_SCHEMA, LOG_SCHEMA, REJECTS_SCHEMA, REPORT_SCHEMA
 from stridelake.sources.exports import DatedExportStore
 from stridelake.sources.page_archive import PageArchive
@@ -73,6 +73,7 @@ class WeeklyLoad:
         self.rejects = AppendOnlyTable(spark, f"{root}/rejects", REJECTS_SCHEMA)
         self.changes = VersionedTable(spark, f"{root}/activity_changes", schema=CHANGES_SCHEMA)
         self.sums = VersionedTable(spark, f"{root}/monthly_sums")
+        self.weekly_sums = VersionedTable(spark, f"{root}/weekly_sums")
         self.summary = VersionedTable(spark, f"{root}/activity_summary_monthly")
         self.log = ExtractionLog(spark, f"{root}/last_extracted", base=log_base)
         self.extracted = VersionedTable(spark, f"{root}/extracted", schema=FACT_SCHEMA)
@@ -115,7 +116,10 @@ class WeeklyLoad:
         A start that follows a halted one gets a new report, any other one finds the last.
         """
         def report() -> DataFrame:
-            rows = validate_staged_batch(self.spark, self.fact.read(), staged, self.severities)
+            if not self.weekly_sums.has_data():
+                self.weekly_sums.write(WEEKLY.of(self.fact.read()), tag="start")
+            rows = validate_staged_batch(self.spark, self.fact.read(), staged, self.severities,
+                                         weekly=weekly_metrics_of(self.weekly_sums.read()))
             rows = rows.unionByName(custom_checks(self.spark, self.more_checks, self.severities))
             return rows.withColumn("run_ts", timestamp_literal(run_ts))
 
@@ -151,9 +155,10 @@ class WeeklyLoad:
         return self.fact.read()
 
     def _summarize(self, tag: str, changes: str | None, undo: bool = False) -> None:
-        """Bring the monthly summary up to date from the changed rows in a folder."""
-        if changes is not None and self.sums.tagged_path(tag) is None:
-            self.sums.write(MONTHLY.apply(self.sums.read(), self.changes.read_path(changes), undo), tag=tag)
+        """Bring the monthly summary and the weekly history up to date from the changed rows in a folder."""
+        for table, sums in ((self.sums, MONTHLY), (self.weekly_sums, WEEKLY)):
+            if changes is not None and table.has_data() and table.tagged_path(tag) is None:
+                table.write(sums.apply(table.read(), self.changes.read_path(changes), undo), tag=tag)
         self.summary.write(monthly_summary_of(self.sums.read()), tag=tag)
 
     def undo_last(self) -> DataFrame:

@@ -6,9 +6,17 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from stridelake.operators.checks import validate_staged_batch, weekly_metrics
 from stridelake.operators.merge import changed_rows, upsert
 from stridelake.operators.rollups import kudos_by_time_and_place, monthly_summary
-from stridelake.operators.running_sums import MONTHLY, PLACES, dashboard_of, monthly_summary_of
+from stridelake.operators.running_sums import (
+    MONTHLY,
+    PLACES,
+    WEEKLY,
+    dashboard_of,
+    monthly_summary_of,
+    weekly_metrics_of,
+)
 from stridelake.plans import incremental, merges
 from stridelake.plans.quality import staged_batch
 from stridelake.sources.storage import new_work_dir
@@ -65,6 +73,11 @@ def test_undo_takes_back_one_load_which_can_be_loaded_again(spark, sf_small):
     load.run(RUN)
     assert [_bag(t) for t in (load.fact.read(), load.log.read(), load.summary.read())] == states[1]
     assert_same_bag(load.summary.read().collect(), monthly_summary(load.fact.read()).collect())
+    # The second report scored its batch by saved weekly metrics; a full scan gives the same.
+    assert_same_bag(weekly_metrics_of(load.weekly_sums.read()).collect(), weekly_metrics(load.fact.read()).collect())
+    before = load.fact.read("20260104000000")
+    assert_same_bag(load.reports.attempts("20260111000000")[0].drop("run_ts", "message").collect(),
+                    validate_staged_batch(spark, before, load.staging.read()).drop("message").collect())
     for _ in range(3):
         load.undo_last()
     assert _bag(load.fact.read()) == _bag(read_activities(spark, sf_small))
@@ -87,7 +100,8 @@ def test_sums_follow_updates_that_lower_a_value_and_empty_a_group(spark):
     changes = changed_rows(old, new)
     assert changes.count() == 3
     for sums, report, rebuild in ((MONTHLY, monthly_summary_of, monthly_summary),
-                                  (PLACES, dashboard_of, kudos_by_time_and_place)):
+                                  (PLACES, dashboard_of, kudos_by_time_and_place),
+                                  (WEEKLY, weekly_metrics_of, weekly_metrics)):
         kept = sums.apply(sums.of(old), changes)
         assert_same_bag(report(kept).collect(), rebuild(new).collect())
         assert_same_bag(report(sums.apply(kept, changes, undo=True)).collect(), rebuild(old).collect())
