@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.columns import clean_timezone, text_to_int
 from stridelake.operators.checks import weekly_anomaly_backtest
+from stridelake.sources.page_archive import PageArchive
 from stridelake.sources.storage import AppendOnlyTable
-from stridelake.streaming.jobs import run_page_stream
+from stridelake.streaming.jobs import run_page_stream, take_in_page_files
 from tests.helpers import assert_same_bag
 
 
@@ -40,3 +41,16 @@ def test_backtest_scores_large_counts_with_a_small_spread(spark):
 def test_brackets_close_with_their_own_kind_and_text_is_rounded_once(spark):
     row = spark.range(1).select(clean_timezone(F.lit("(a] b) X/Y")), text_to_int(F.lit("35.4999999999999")), text_to_int(F.lit("1.5E1"))).first()
     assert tuple(row) == ("X/Y", 35, 15)
+
+
+def test_raw_page_files_are_opened_once(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing" / "athlete_id=7"
+    folder.mkdir(parents=True)
+    for i in range(3):
+        (folder / f"20260101120000.000000-{i}.json").write_text(f'[{{"id": {i}}}]')
+    read, take = [], PageArchive.take
+    monkeypatch.setattr(PageArchive, "take", lambda self, pages, tag: read.extend(pages.inputFiles()) or take(self, pages, tag))
+    rows = take_in_page_files(spark, str(tmp_path / "landing"), f"{tmp_path}/saved").collect()
+    assert sorted(r.id for r in rows) == ["0", "1", "2"]
+    # What is gone through several times is a stored table, not the landed files.
+    assert read and all(path.endswith(".parquet") for path in read)
