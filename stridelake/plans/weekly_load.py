@@ -105,7 +105,7 @@ class WeeklyLoad:
         tag = self._tag(run_ts)
         done = self.staging.tagged_path(tag)
         if done is None:
-            staged, rejects = self.exports.read(run_ts[:10])
+            staged, rejects = self.exports.read(run_ts[:10], save=True)
             self.rejects.append(rejects, f"{tag}-export")
             done = self.staging.write(staged, tag=tag)
         return self.staging.read_path(done)

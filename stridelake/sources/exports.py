@@ -23,7 +23,7 @@ from stridelake.functions.columns import (
     text_to_int,
 )
 from stridelake.schemas import FACT_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
-from stridelake.sources.storage import VersionedTable, list_dir
+from stridelake.sources.storage import VersionedTable, few_listing_tasks, list_dir, settle
 
 # Options of Spark's CSV reader and writer for the export format.
 CSV_OPTIONS = {
@@ -209,21 +209,26 @@ def write_pipe_files(df: DataFrame, path: str, partitions: int | None = None) ->
      .partitionBy("athlete_id").mode("errorifexists").csv(path))
 
 
-def read_pipe_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_pipe_files(spark: SparkSession, path: str, save: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read files written by :func:`write_pipe_files` back into typed fact rows.
 
     Fields bind by position and convert by the staging rules, NaN and infinite distances
     and speeds included; ``athlete_id`` comes from the folder. Returns ``(rows, rejects)``.
+    With ``save``, the typed records are written once to the shared work folder and both
+    results read them there; jobs that use both open each file only once.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in WAREHOUSE_COLUMNS]
                                + [T.StructField("athlete_id", T.LongType(), True)])
-    raw = (spark.read.options(**CSV_OPTIONS).options(**CSV_READ_OPTIONS)
-           .schema(text_schema).csv(path))
+    with few_listing_tasks(spark):
+        raw = (spark.read.options(**CSV_OPTIONS).options(**CSV_READ_OPTIONS)
+               .schema(text_schema).csv(path))
     raw = raw.withColumn("_raw", F.concat_ws("|", *[F.coalesce(F.col(c), F.lit(""))
                                                      for c in WAREHOUSE_COLUMNS]))
     typed = coerce_texts(raw, {c: F.col(c) for c in WAREHOUSE_COLUMNS}, ["athlete_id", "_raw"],
                          to_double=text_to_any_double)
     typed = typed.withColumn("_reason", F.col("_problems"))
+    if save:
+        typed = settle(typed.withColumn("_raw", F.when(F.col("_reason") != "", F.col("_raw"))), "typed-exports")
     rows = typed.where(F.col("_reason") == "").select(*FACT_COLUMNS)
     rejects = (typed.where(F.col("_reason") != "")
                .select(F.lit("export").alias("source"),
@@ -269,14 +274,17 @@ class DatedExportStore:
         return sorted(n.split("=", 1)[1] for n in list_dir(self.spark, self.root)
                       if n.startswith("export_date="))
 
-    def read(self, export_date) -> tuple[DataFrame, DataFrame]:
-        """``(rows, rejects)`` of the newest committed export for a date."""
+    def read(self, export_date, save: bool = False) -> tuple[DataFrame, DataFrame]:
+        """``(rows, rejects)`` of the newest committed export for a date.
+
+        ``save`` works as in :func:`read_pipe_files`.
+        """
         path = self.path_for(export_date)
         if path is None:
             from stridelake.schemas import FACT_SCHEMA, REJECTS_SCHEMA
             return (self.spark.createDataFrame([], FACT_SCHEMA),
                     self.spark.createDataFrame([], REJECTS_SCHEMA))
-        rows, rejects = read_pipe_files(self.spark, path)
+        rows, rejects = read_pipe_files(self.spark, path, save)
         date = F.lit(_as_date(export_date)).cast("date")
         return rows, rejects.withColumn("export_date", date)
 

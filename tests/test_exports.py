@@ -116,3 +116,17 @@ def test_files_keep_carriage_returns_and_non_finite_numbers(spark):
     rows = sorted(back.collect(), key=lambda r: r.id)
     assert [r.name for r in rows] == names
     assert [str(r.average_speed) for r in rows] == [str(v) for v in speeds]
+
+
+def test_folders_are_listed_by_few_tasks_and_read_once(spark):
+    df = facts(spark, [{"id": str(i), "athlete_id": i} for i in range(60)])
+    path = f"{new_work_dir(spark, 'test-export')}/files"
+    write_pipe_files(df, path, partitions=2)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    rows, rejects = read_pipe_files(spark, path, save=True)
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert all(f.endswith(".parquet") for f in rows.inputFiles() + rejects.inputFiles())
+    assert rows.count() == 60 and rejects.count() == 0
