@@ -42,8 +42,6 @@ CONTEXT_CHARS = 16
 BLOCK = 256
 CUES = r"(?i)(tel|phone|call|fax|mail|contact|card|visa|addr|\bip\b)"
 
-#: Documents whose proposals the trees are fitted on.
-SAMPLE_DOCUMENTS = 20_000
 TREES = 10
 DEPTH = 4
 #: Share of the held-out proposals above the threshold that must be confirmed.
@@ -191,34 +189,36 @@ class SpanModel:
         return 1 / (1 + F.exp(-2 * margin))
 
 
-def train_span_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Fit on the proposals in about ``sample_documents`` documents, picked by a hash of the id.
+def train_span_model(docs: DataFrame) -> SpanModel:
+    """Fit on the proposals in all documents; a third of the documents sets the threshold.
 
     A proposal counts as confirmed if it is exactly a span of strict format; rewritten in
     looser ways it is a further example. Other proposals count against, but for long numbers
     and addresses that follow a cue such as "phone": they may well be personal data. Where
-    all examples agree there is nothing to learn, and no span is added.
+    all examples agree there is nothing to learn, and no span is added. Examples with the same
+    features are fitted as one of their joint weight.
     """
-    rows = docs.count()
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("span sample")), F.lit(1_000_000)) / 1_000_000
-    found = find_candidates(docs.where(draw < sample_documents / max(rows, 1)), raw=True)
-    each = found.select("base", "doc_id", F.explode("candidates").alias("c"))
+    found = find_candidates(docs, raw=True)
+    # An inner explode would first look for candidates to filter by, and so find them twice.
+    each = found.select("base", "doc_id", F.explode_outer("candidates").alias("c")).where("c IS NOT NULL")
     confirmed = F.exists("base", lambda b: (b["start"] == F.col("c.start")) & (b["end"] == F.col("c.end")))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     each = each.select("c", confirmed.cast("double").alias("label"), held.alias("held"))
-    looser = each.where("label = 1").select(F.explode(_rewritten(F.col("c"))).alias("c"), "label", "held")
-    each = each.select(F.struct("c.match", "c.before", "c.after").alias("c"), "label", "held").unionByName(looser)
+    as_found = F.array(F.struct("c.match", "c.before", "c.after"))
+    examples = F.when(F.col("label") == 1, F.concat(as_found, _rewritten(F.col("c")))).otherwise(as_found)
+    each = each.select(F.explode_outer(examples).alias("c"), "label", "held")
     each = each.select(*[v.alias(k) for k, v in _features(F.col("c")).items()], "label", "held")
-    each = settle(each.where("label = 1 OR cue = 0 OR digits < 9 AND letters = 0"), "pii-sample")
     names = [c for c in each.columns if c not in ("label", "held")]
+    each = each.where("label = 1 OR cue = 0 OR digits < 9 AND letters = 0").groupBy(*each.columns)
+    each = settle(each.agg(F.count("*").cast("double").alias("weight")), "pii-examples")
     kinds = {tuple(r) for r in each.select("held", "label").distinct().collect()}
     if len(kinds) < 4:
         return SpanModel(names, [], [])
     vectors = VectorAssembler(inputCols=names, outputCol="vector").transform(each.where("NOT held"))
-    fitted = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(vectors)
+    fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(vectors)
     model = SpanModel(names, [t._call_java("rootNode") for t in fitted.trees], fitted.treeWeights)
-    bins = (each.where("held").select(F.floor(model.score(F.struct(*names)) * 100).alias("score"), "label")
-            .groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect())
+    bins = (each.where("held").select(F.floor(model.score(F.struct(*names)) * 100).alias("score"), "label", "weight")
+            .groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("score")).collect())
     right = total = 0
     for b in bins:
         right, total = right + b["right"], total + b["n"]

@@ -81,3 +81,10 @@ def test_trees_add_spans_and_leave_clean_text_alone(spark):
 def test_empty_table(spark):
     docs = frame(spark, [])
     assert op.find_personal_data(docs, op.train_span_model(docs)).count() == 0
+
+
+def test_trees_learn_from_every_document(spark, monkeypatch):
+    seen, find = [], op.find_candidates
+    monkeypatch.setattr(op, "find_candidates", lambda docs, raw=False: seen.append(docs.count()) or find(docs, raw))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'no numbers' AS text")
+    assert not op.train_span_model(docs).trees and seen == [30_000]
