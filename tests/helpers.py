@@ -57,3 +57,8 @@ def assert_same_bag(spark_rows, other_rows, rel: float = 1e-9, label: str = "")
     for a, b in zip(left, right):
         assert len(a) == len(b), f"{label}: width {a} vs {b}"
         assert all(_close(x, y, rel) for x, y in zip(a, b)), f"{label}: {a} != {b}"
+
+
+def optimized_plan(df) -> str:
+    """Spark's optimized plan of ``df``, as text."""
+    return df._jdf.queryExecution().optimizedPlan().toString()

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from stridelake.sources.pages import flatten_pages
+from tests.helpers import optimized_plan
 from tests.rows import pages
 
 LANDED = dt.datetime(2026, 1, 2, 10, 0, 0)
@@ -127,3 +128,9 @@ def test_numbers_are_rounded_once_and_ids_never(spark):
     assert set(rows) == {"6.5", "123456789012345678901234567890"}
     assert (rows["6.5"].workout_type, rows["6.5"].kudos_count, rows["6.5"].comment_count) == ("3", 3, 3)
     assert rows["123456789012345678901234567890"].kudos_count == -3
+
+
+def test_choosing_rows_does_not_repeat_the_conversions(spark):
+    for part in flatten_pages(pages(spark, [(1, 7, LANDED, '[{"id":2}]')])):
+        filters = [line for line in optimized_plan(part).splitlines() if "Filter" in line]
+        assert filters and not any("regexp_replace" in line for line in filters)
