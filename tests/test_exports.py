@@ -13,6 +13,7 @@ from stridelake.sources.exports import (
     write_pipe_files,
 )
 from stridelake.sources.storage import new_work_dir
+from tests.helpers import optimized_plan
 from tests.rows import facts
 
 GOOD = ("9000000001|Café loop|10000.5|3000|3200|451.7|Run|2|France|1|12|0|2|3.333|5.1|84.5|18|"
@@ -130,3 +131,10 @@ def test_folders_are_listed_by_few_tasks_and_read_once(spark):
     assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
     assert all(f.endswith(".parquet") for f in rows.inputFiles() + rejects.inputFiles())
     assert rows.count() == 60 and rejects.count() == 0
+
+
+def test_choosing_records_does_not_parse_them_again(spark):
+    rows = spark.createDataFrame([(dt.date(2026, 1, 4), 5, 1, GOOD)], EXPORT_ROWS_SCHEMA)
+    for part in load_staging(rows):
+        filters = [line for line in optimized_plan(part).splitlines() if "Filter" in line]
+        assert filters and not any("regexp_replace" in line for line in filters)
