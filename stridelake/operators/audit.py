@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.schemas import FACT_COLUMNS, FACT_SCHEMA
 from stridelake.sources.pages import NO_KEY, NOT_AN_OBJECT
+from stridelake.sources.storage import settle
 from stridelake.sources.watermark import watermark_value
 
 
@@ -43,10 +44,11 @@ def late_rows_missed_by_watermark(flat_rows: DataFrame, log: DataFrame, activiti
 
     ``known_id`` tells a refetch of an already loaded activity from a late upload.
     The fact table is only probed for the late ids: the distinct late ids are the
-    build side, and adaptive execution broadcasts them when they are small.
+    build side, and adaptive execution broadcasts them when they are small. The late
+    elements are stored, as both uses would parse the pages otherwise.
     """
-    late = flat_rows.where(F.col("start_date").isNotNull()
-                           & (F.col("start_date") <= watermark_value(log)))
+    late = settle(flat_rows.where(F.col("start_date").isNotNull() & (F.col("start_date") <= watermark_value(log)))
+                  .select("id", "athlete_id", "page_id", "landed_at", "start_date", "kudos_count"), "late-rows")
     late_ids = late.select("id").where(F.col("id").isNotNull()).distinct()
     known = (activities.select("id").join(late_ids, "id", "left_semi").distinct()
              .withColumn("known_id", F.lit(True)))

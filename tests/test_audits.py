@@ -12,6 +12,7 @@ from stridelake.plans import reports
 from stridelake.schemas import FACT_COLUMNS
 from stridelake.sources.exports import parse_export_records
 from stridelake.sources.pages import flatten_pages
+from tests.helpers import optimized_plan
 from tests.rows import facts, pages
 
 DAY = dt.datetime(2026, 1, 5, 6)
@@ -106,3 +107,12 @@ def test_reports_come_in_order(spark, sf_small):
         df = report(spark, sf_small)
         rows = [tuple(r[k] for k in keys or df.columns[:1]) for r in df.collect()]
         assert rows and rows == sorted(rows), report.__name__
+
+
+def test_late_rows_are_found_with_pages_parsed_once(spark):
+    body = '[{"id": 1, "start_date": "2026-01-03T00:00:00Z"}, {"id": 2, "start_date": "2026-01-04T00:00:00Z"}, {"id": 3, "start_date": "2026-01-04T00:00:01Z"}]'
+    rows, _ = flatten_pages(pages(spark, [(1, 7, DAY, body), (1, 7, DAY, body)]))
+    log = spark.createDataFrame([(dt.datetime(2026, 1, 4),)], "last_updated timestamp_ntz")
+    late = audit.late_rows_missed_by_watermark(rows, log, facts(spark, [{"id": "1"}, {"id": "1"}, {"id": None}]))
+    assert sorted((r.id, r.known_id) for r in late.collect()) == [("1", True), ("2", False)]
+    assert "body" not in optimized_plan(late)
