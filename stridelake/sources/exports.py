@@ -24,7 +24,16 @@ from stridelake.functions.columns import (
     text_to_int,
 )
 from stridelake.schemas import FACT_COLUMNS, WAREHOUSE_COLUMNS, WAREHOUSE_FIELDS
-from stridelake.sources.storage import VersionedTable, few_listing_tasks, list_dir, settle
+from stridelake.sources.athlete_files import read_folders, write_folders
+from stridelake.sources.storage import (
+    VersionedTable,
+    few_listing_tasks,
+    list_dir,
+    mark_written,
+    mounted_folder,
+    path_exists,
+    settle,
+)
 
 # Options of Spark's CSV reader and writer for the export format.
 CSV_OPTIONS = {
@@ -112,7 +121,8 @@ def coerce_texts(df: DataFrame, texts: dict[str, Column], keep: list,
         pairs = F.arrays_zip(arr(kind).alias("t"), F.col(f"_a_{kind.__name__}").alias("v"))
         labels = F.array(*[F.lit(f"{c}: cannot read value") for c in names[kind]])
         bad = F.transform(pairs, lambda p, i: F.when(p["t"].isNotNull() & p["v"].isNull(), labels[i]))
-        problems.append(F.array_join(bad, "; "))
+        values_missing = F.size(F.array_compact(F.col(f"_a_{kind.__name__}"))) < F.size(F.array_compact(arr(kind)))
+        problems.append(F.when(values_missing, F.array_join(bad, "; ")))
     problems.append(F.when(F.col("_s_start_date").isNotNull() & F.col("_ts").isNull(),
                            F.lit("start_date: cannot read value")))
 
@@ -202,12 +212,22 @@ def write_pipe_files(df: DataFrame, path: str, partitions: int | None = None) ->
     than ``MAX_RECORDS_PER_FILE``. ``path`` must not exist yet; the write commits with a
     ``_SUCCESS`` marker.
     """
-    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           df.count() // MAX_RECORDS_PER_FILE + 1)
-    (_export_frame(df).repartitionByRange(n, "athlete_id", "id")
-     .write.options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS)
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("athlete_id").mode("errorifexists").csv(path))
+    shared = _export_frame(df).repartitionByRange(n, "athlete_id", "id")
+    folder = mounted_folder(spark, path)
+    if folder is None:
+        (shared.write.options(**CSV_OPTIONS).options(**CSV_WRITE_OPTIONS)
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy("athlete_id").mode("errorifexists").csv(path))
+        return
+    record = F.to_csv(F.struct(*WAREHOUSE_COLUMNS), {**CSV_OPTIONS, **CSV_WRITE_OPTIONS})
+    write_folders(shared.sortWithinPartitions("athlete_id").select("athlete_id", record.alias("record")),
+                  folder, MAX_RECORDS_PER_FILE)
+    mark_written(spark, path)
 
 
 def read_pipe_files(spark: SparkSession, path: str, save: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -218,11 +238,14 @@ def read_pipe_files(spark: SparkSession, path: str, save: bool = False) -> tuple
     With ``save``, the typed records are written once to the shared work folder and both
     results read them there; jobs that use both open each file only once.
     """
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in WAREHOUSE_COLUMNS]
-                               + [T.StructField("athlete_id", T.LongType(), True)])
-    with few_listing_tasks(spark):
-        raw = (spark.read.options(**CSV_OPTIONS).options(**CSV_READ_OPTIONS)
-               .schema(text_schema).csv(path))
+    folder = mounted_folder(spark, path)
+    if folder is None:
+        with few_listing_tasks(spark):
+            raw = (spark.read.options(**CSV_OPTIONS).options(**CSV_READ_OPTIONS)
+                   .schema(f"{_TEXT_DDL}, athlete_id long").csv(path))
+    else:
+        fields = F.from_csv("record", _TEXT_DDL, {**CSV_OPTIONS, **CSV_READ_OPTIONS})
+        raw = computed_once(read_folders(spark, folder), "athlete_id", fields.alias("_t")).select("_t.*", "athlete_id")
     raw = raw.withColumn("_raw", F.concat_ws("|", *[F.coalesce(F.col(c), F.lit(""))
                                                      for c in WAREHOUSE_COLUMNS]))
     typed = coerce_texts(raw, {c: F.col(c) for c in WAREHOUSE_COLUMNS}, ["athlete_id", "_raw"],
