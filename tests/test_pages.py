@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from stridelake.sources.pages import flatten_pages
 from tests.helpers import optimized_plan
 from tests.rows import pages
@@ -134,3 +136,18 @@ def test_choosing_rows_does_not_repeat_the_conversions(spark):
     for part in flatten_pages(pages(spark, [(1, 7, LANDED, '[{"id":2}]')])):
         filters = [line for line in optimized_plan(part).splitlines() if "Filter" in line]
         assert filters and not any("regexp_replace" in line for line in filters)
+
+
+def test_pages_of_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
+    rows = [(i, 7, LANDED, json.dumps([_activity(id=9000000000 + i)])) for i in range(400)]
+    pages(spark, rows).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        landed = spark.read.parquet(str(tmp_path / "pages"))
+        assert landed.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        flat, _ = flatten_pages(landed, dedupe=False)
+        tasks = flat.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 1
